@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import warehouse as wh
 from marketlake.plans.common import curated_rows, default_warehouse
-from marketlake.plans.curated import build_curated_lake
+from marketlake.plans.curated import CURATED_SQL_CTES, build_curated_lake
 from marketlake.schemas import WAREHOUSE_SCHEMAS
 
 
@@ -113,3 +113,91 @@ def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     database, _ = default_warehouse(spark, source_dir)
     tables = {name: spark.table(f"`{database}`.`{name}`") for name in WAREHOUSE_SCHEMAS}
     return wh.check_primary_keys(tables)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under their
+# names; the CTEs ``curated`` and ``fact`` are the literal-join forms of the curated build.
+
+FACT_ORDERS_SQL = CURATED_SQL_CTES + "SELECT * FROM fact"
+DIM_CUSTOMERS_SQL = (
+    CURATED_SQL_CTES
+    + "SELECT DISTINCT customer_id, customer_unique_id, customer_city, customer_state FROM curated"
+)
+DIM_PRODUCTS_SQL = CURATED_SQL_CTES + "SELECT DISTINCT product_id, product_category_name_english FROM curated"
+DIM_SELLERS_SQL = CURATED_SQL_CTES + "SELECT DISTINCT seller_id FROM curated"
+DIM_DATES_SQL = CURATED_SQL_CTES + "SELECT DISTINCT order_year, order_month FROM curated"
+REVENUE_BY_MONTH_SQL = (
+    CURATED_SQL_CTES
+    + "SELECT order_year, order_month, sum(monthly_revenue) AS revenue FROM fact "
+    + "GROUP BY order_year, order_month ORDER BY order_year, order_month"
+)
+TOP_CATEGORIES_SQL = (
+    CURATED_SQL_CTES
+    + "SELECT product_category_name_english, count(*) AS orders FROM fact "
+    + "GROUP BY product_category_name_english ORDER BY orders DESC"
+)
+REPEAT_CUSTOMERS_SQL = (
+    CURATED_SQL_CTES
+    + "SELECT customer_unique_id, count(*) AS orders FROM fact GROUP BY customer_unique_id "
+    + "HAVING count(*) > 1 ORDER BY orders DESC"
+)
+SELLER_PERFORMANCE_SQL = (
+    CURATED_SQL_CTES
+    + "SELECT seller_id, sum(monthly_revenue) AS revenue FROM fact GROUP BY seller_id ORDER BY revenue DESC"
+)
+DELIVERY_BY_MONTH_SQL = (
+    CURATED_SQL_CTES
+    + "SELECT order_year, order_month, avg(delivery_days) AS avg_delivery_days FROM fact "
+    + "GROUP BY order_year, order_month ORDER BY order_year, order_month"
+)
+TOP_SELLERS_BY_REVENUE_SQL = (
+    CURATED_SQL_CTES
+    + """, per_seller AS (
+  SELECT seller_id, sum(monthly_revenue) AS revenue FROM fact GROUP BY seller_id
+)
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, seller_id ASC NULLS LAST) AS INTEGER) AS rank,
+  seller_id, revenue
+FROM per_seller ORDER BY rank LIMIT 10"""
+)
+LOAD_STAR_SCHEMA_SQL = (
+    CURATED_SQL_CTES
+    + """SELECT 'fact_orders' AS table_name, count(*) AS rows FROM fact
+UNION ALL SELECT 'dim_customers', count(*) FROM (SELECT DISTINCT customer_id, customer_unique_id,
+  customer_city, customer_state FROM curated)
+UNION ALL SELECT 'dim_products', count(*) FROM (SELECT DISTINCT product_id,
+  product_category_name_english FROM curated)
+UNION ALL SELECT 'dim_sellers', count(*) FROM (SELECT DISTINCT seller_id FROM curated)
+UNION ALL SELECT 'dim_dates', count(*) FROM (SELECT DISTINCT order_year, order_month FROM curated)"""
+)
+CHECK_PRIMARY_KEYS_SQL = (
+    CURATED_SQL_CTES
+    + """, dc AS (SELECT DISTINCT customer_id, customer_unique_id, customer_city, customer_state FROM curated),
+dp AS (SELECT DISTINCT product_id, product_category_name_english FROM curated),
+ds AS (SELECT DISTINCT seller_id FROM curated),
+dd AS (SELECT DISTINCT order_year, order_month FROM curated),
+audit AS (
+  SELECT 'fact_orders' AS table_name, count(*) AS rows,
+    count(*) FILTER (WHERE order_id IS NULL) AS null_key_rows,
+    count(*) FILTER (WHERE order_id IS NOT NULL) - count(DISTINCT order_id) AS repeated_key_rows
+  FROM fact
+  UNION ALL
+  SELECT 'dim_customers', count(*), count(*) FILTER (WHERE customer_id IS NULL),
+    count(*) FILTER (WHERE customer_id IS NOT NULL) - count(DISTINCT customer_id) FROM dc
+  UNION ALL
+  SELECT 'dim_products', count(*), count(*) FILTER (WHERE product_id IS NULL),
+    count(*) FILTER (WHERE product_id IS NOT NULL) - count(DISTINCT product_id) FROM dp
+  UNION ALL
+  SELECT 'dim_sellers', count(*), count(*) FILTER (WHERE seller_id IS NULL),
+    count(*) FILTER (WHERE seller_id IS NOT NULL) - count(DISTINCT seller_id) FROM ds
+  UNION ALL
+  SELECT 'dim_dates', count(*),
+    count(*) FILTER (WHERE order_year IS NULL OR order_month IS NULL),
+    count(*) FILTER (WHERE order_year IS NOT NULL AND order_month IS NOT NULL)
+      - (SELECT count(*) FROM (SELECT DISTINCT order_year, order_month FROM dd
+         WHERE order_year IS NOT NULL AND order_month IS NOT NULL))
+  FROM dd
+)
+SELECT table_name, rows, null_key_rows, repeated_key_rows,
+  null_key_rows = 0 AND repeated_key_rows = 0 AS valid
+FROM audit"""
+)

@@ -10,6 +10,7 @@ output lands on storage all executors share.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,14 +25,26 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a folder on shared storage "
-            "(for example an HDFS or object-store path) for reliable checkpoints"
-        )
+        configured = _local_scratch(spark, "checkpoints")
+        spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
+def _local_scratch(spark: SparkSession, what: str) -> str:
+    """A fresh folder for an unset location, allowed only in local mode.
+
+    In local mode every executor is a thread of the one JVM on this machine, so a local
+    folder is shared by all of them. On a cluster the location must be configured.
+    """
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(
+            f"no folder configured for {what}: set spark.checkpoint.dir (and optionally "
+            f"{WORKSPACE_CONF}) to shared storage such as an HDFS or object-store path"
+        )
+    return tempfile.mkdtemp(prefix=f"marketlake-{what}-")
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
@@ -49,9 +62,7 @@ def workspace_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError(
-            f"set {WORKSPACE_CONF} or spark.checkpoint.dir to a shared folder for job outputs"
-        )
+        base = checkpoint_dir(spark)
     return f"{base.rstrip('/')}/marketlake-workspace"
 
 
@@ -59,3 +70,11 @@ def workspace_for(spark: SparkSession, source_dir: str) -> str:
     """A workspace folder of its own for each source folder, so inputs never mix."""
     tag = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{workspace_root(spark)}/{tag}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-compatible file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))

@@ -157,3 +157,13 @@ def read_months(
 def read_partitioned(spark: SparkSession, lake_dir: str) -> DataFrame:
     """All rows of the partitioned copy in curated column order."""
     return in_curated_order(spark.read.parquet(processed_path(lake_dir)))
+
+
+def read_month_list(spark: SparkSession, lake_dir: str, months: Iterable[tuple[int, int]]) -> DataFrame:
+    """Curated rows of an explicit list of (year, month) pairs, from those partitions only."""
+    cond = None
+    for year, month in months:
+        term = (F.col("order_year") == F.lit(int(year))) & (F.col("order_month") == F.lit(int(month)))
+        cond = term if cond is None else cond | term
+    df = spark.read.parquet(processed_path(lake_dir))
+    return in_curated_order(df.where(cond if cond is not None else F.lit(False)))

@@ -40,6 +40,10 @@ def _canon(v):
         return None if pd.isna(v) else v.to_pydatetime().replace(tzinfo=None)
     if v is pd.NaT:
         return None
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0):
+        return tuple(_canon(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
+    if isinstance(v, dict):
+        return tuple(sorted((k, _canon(x)) for k, x in v.items()))
     if hasattr(v, "item"):
         return _canon(v.item())
     return v
@@ -53,12 +57,15 @@ def _rows(df: pd.DataFrame) -> list[tuple]:
 
 
 def _sort_key(row):
-    return tuple(
-        (0, "") if v is None else (1, round(v, 3) if isinstance(v, float) else v)
-        if not isinstance(v, (list, tuple))
-        else (1, str(v))
-        for v in row
-    )
+    out = []
+    for v in row:
+        if v is None:
+            out.append((0, ""))
+        elif isinstance(v, float):
+            out.append((1, str(round(v, 3))))
+        else:
+            out.append((1, str(v)))
+    return tuple(out)
 
 
 def _close(a, b, rel: float, abs_tol: float) -> bool:
