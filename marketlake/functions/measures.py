@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MICROS_PER_DAY = 86_400_000_000.0
+_SECONDS_PER_DAY = 86_400.0
 
 
 def total_order_value(price: str = "price", freight: str = "freight_value") -> Column:
@@ -18,11 +18,23 @@ def delivery_days(
 ) -> Column:
     """Fractional days from purchase to delivery; 0 when either time is unknown.
 
-    Negative spans (delivered before purchased) are kept. The difference is taken on
-    zone-less timestamps, so a day is always 24 hours.
+    Negative spans (delivered before purchased) are kept. The difference is taken on the
+    zone-less wall-clock values (whole days between the dates plus the difference of the
+    times of day), so a day is always 24 hours whatever the session time zone.
     """
-    micros = F.expr(f"timestampdiff(MICROSECOND, {purchased}, {delivered})")
-    return F.coalesce(micros / F.lit(_MICROS_PER_DAY), F.lit(0.0))
+    a, b = F.col(purchased), F.col(delivered)
+    days = (F.unix_date(b.cast("date")) - F.unix_date(a.cast("date"))).cast("double")
+    seconds = days * F.lit(_SECONDS_PER_DAY) + (_seconds_of_day(b) - _seconds_of_day(a))
+    return F.coalesce(seconds / F.lit(_SECONDS_PER_DAY), F.lit(0.0))
+
+
+def _seconds_of_day(ts: Column) -> Column:
+    """Seconds since midnight of a zone-less timestamp, fraction included."""
+    return (
+        F.hour(ts).cast("double") * 3600.0
+        + F.minute(ts).cast("double") * 60.0
+        + F.extract(F.lit("SECOND"), ts).cast("double")
+    )
 
 
 def order_year(purchased: str = "order_purchase_timestamp") -> Column:

@@ -18,9 +18,11 @@ Layout for scale:
   shuffle), and each line carries the weight ``payments * reviews``. Sums and means are
   linear, so the weighted aggregate equals the aggregate of the fanned-out rows while the
   shuffled volume stays proportional to the item lines.
-* The category translation is a fixed lookup and is broadcast after a row-count check;
-  the other joins are left to the planner (adaptive execution broadcasts small sides and
-  splits skewed partitions, such as a seller holding a tenth of all lines).
+* Join strategies are left to the planner: a side whose size statistics fall under the
+  broadcast threshold (the fixed category translation, and at small scale the other
+  lookups) is broadcast, larger ones are shuffled, and adaptive execution re-plans from
+  measured sizes and splits skewed partitions (such as a seller holding a tenth of all
+  lines).
 """
 
 from __future__ import annotations
@@ -32,13 +34,9 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.coerce import number_or_zero, timestamp_or_null
 from marketlake.functions.measures import delivery_days, order_month, order_year, total_order_value
-from marketlake.operators.joins import broadcast_if_small, left_join_null_safe
+from marketlake.operators.joins import left_join_null_safe
 from marketlake.schemas import CURATED_COLUMNS, CURATED_KEYS
 
-# The translation table is a fixed lookup of about seventy categories; this bound is
-# generous and checked before it is broadcast.
-TRANSLATION_BROADCAST_ROWS = 100_000
-
 ENRICHED_COLUMNS: tuple[str, ...] = (
     "order_id",
     "customer_id",
@@ -97,10 +95,7 @@ def item_lines(
     )
     p = products.select("product_id", "product_category_name")
     s = sellers.select("seller_id")
-    t = broadcast_if_small(
-        translation.select("product_category_name", "product_category_name_english"),
-        TRANSLATION_BROADCAST_ROWS,
-    )
+    t = translation.select("product_category_name", "product_category_name_english")
     lines = left_join_null_safe(lines, p, "product_id")
     lines = left_join_null_safe(lines, s, "seller_id")
     return left_join_null_safe(lines, t, "product_category_name")

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators.enrich import curate
 from marketlake.schemas import CURATED_INPUTS
-from marketlake.session import workspace_for
-from marketlake.sources.tables import load_tables
+from marketlake.session import materialize, workspace_for
+from marketlake.sources.tables import load_tables, table_path
+
+_CURATED: dict[tuple[str, str], tuple[tuple, DataFrame]] = {}
+_CURATED_LOCK = threading.Lock()
 
 
 def curated_inputs(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -15,9 +20,39 @@ def curated_inputs(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]
     return load_tables(spark, source_dir, CURATED_INPUTS)
 
 
+def source_fingerprint(spark: SparkSession, source_dir: str, names=CURATED_INPUTS) -> tuple:
+    """Size and modification time of every file of the named tables (metadata only)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name))
+        files = path.getFileSystem(conf).listFiles(path, True)
+        entries = []
+        while files.hasNext():
+            f = files.next()
+            entries.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+        out.append((name, tuple(sorted(entries))))
+    return tuple(out)
+
+
 def curated_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The curated table as one lazy plan from the raw tables (nothing written)."""
-    return curate(curated_inputs(spark, source_dir))
+    """The curated table of ``source_dir``, computed once per application and reused.
+
+    Every report, chart and model job consumes the same curated table, so it is computed
+    from the raw tables once and saved as a Parquet table in the shared checkpoint folder;
+    later jobs read that copy (pruning columns and pushing filters into its scan). The copy is reused only while the source files are
+    unchanged (same names, sizes and modification times); otherwise it is rebuilt.
+    """
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
+    fingerprint = source_fingerprint(spark, source_dir)
+    with _CURATED_LOCK:
+        hit = _CURATED.get(key)
+        if hit is not None and hit[0] == fingerprint:
+            return hit[1]
+        saved = materialize(curate(curated_inputs(spark, source_dir)), "curated")
+        _CURATED[key] = (fingerprint, saved)
+        return saved
 
 
 def default_lake_dir(spark: SparkSession, source_dir: str) -> str:

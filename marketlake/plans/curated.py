@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import cleaning
-from marketlake.operators.enrich import curate, orders_enriched as enrich
-from marketlake.plans.common import curated_inputs, default_lake_dir
+from marketlake.operators.enrich import orders_enriched as enrich
+from marketlake.plans.common import curated_inputs, curated_rows, default_lake_dir
 from marketlake.sources import lake
 from marketlake.sources.tables import read_table
 
@@ -51,11 +51,11 @@ def build_curated_lake(
     """Clean, join and aggregate the raw tables, then write the lake; returns the curated rows.
 
     Every header is checked before anything is written. The curated table is computed
-    once, written flat, and the partitioned copy and catalog are made from that copy.
+    once (or taken from the application's saved copy for unchanged sources), written flat,
+    and the partitioned copy and catalog are made from that copy.
     """
-    tables = curated_inputs(spark, source_dir)
     target = lake_dir or default_lake_dir(spark, source_dir)
-    lake.write_curated(curate(tables), target)
+    lake.write_curated(curated_rows(spark, source_dir), target)
     flat = lake.in_curated_order(spark.read.parquet(lake.curated_path(target)))
     lake.write_partitioned(flat, target)
     lake.write_catalog(lake.partition_catalog(spark, target), target)

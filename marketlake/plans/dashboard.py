@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from marketlake.operators import dashboard as dash
 from marketlake.plans.common import curated_rows
 from marketlake.plans.curated import CURATED_SQL_CTES
-from marketlake.session import reliable_checkpoint
 
 # Sample filter selection used by the filtered jobs when no selection is passed.
 SAMPLE_STATES: tuple[str, ...] = ("QB", "QC")
@@ -167,10 +166,9 @@ def dashboard_refresh(
 ) -> DataFrame:
     """All page figures in one long table: (panel, label, metric, value, text).
 
-    The curated rows are saved once to the shared checkpoint folder, as the page reads them
-    for every panel.
+    The curated rows are the application's saved copy, read once per panel.
     """
-    cur = reliable_checkpoint(curated_rows(spark, source_dir))
+    cur = curated_rows(spark, source_dir)
     panels = dashboard_panels(cur, states, categories)
     null_text = F.lit(None).cast("string")
     null_num = F.lit(None).cast("double")

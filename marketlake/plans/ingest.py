@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,12 +74,15 @@ def ingest_tables(
     way the saved report shows them (4 places, half to even on the binary value).
     """
     require_columns(tables)
-    profiles = []
-    for name, df in tables.items():
-        destination = f"{raw_dir.rstrip('/')}/{name}"
-        write_csv(df, destination)
-        profiles.append(profiling.table_profile(df, name))
-    rows = reduce(DataFrame.unionByName, profiles).collect()
+
+    def land_and_profile(item):
+        name, df = item
+        write_csv(df, f"{raw_dir.rstrip('/')}/{name}")
+        return profiling.table_profile(df, name).collect()[0]
+
+    # The tables are independent: their jobs run side by side and share the cluster.
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        rows = list(pool.map(land_and_profile, tables.items()))
     report = [
         {
             "table_name": r["table_name"],

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,12 +87,18 @@ def load_warehouse(
     reports null and repeated keys.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+    for name, schema in WAREHOUSE_SCHEMAS.items():
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({_ddl(schema)}) USING parquet")
     tables = wh.star_schema(curated)
-    for name, df in tables.items():
+
+    def replace(name: str) -> None:
         schema = WAREHOUSE_SCHEMAS[name]
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({_ddl(schema)}) USING parquet")
-        ordered = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        ordered = tables[name].select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         ordered.write.insertInto(f"`{database}`.`{name}`", overwrite=True)
+
+    # The five loads are independent jobs over the same curated copy; run them side by side.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        list(pool.map(replace, tables))
     counts = [
         spark.table(f"`{database}`.`{name}`").agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(name).alias("table_name"), F.col("rows").cast("long"))

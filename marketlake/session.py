@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,6 +56,19 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    This cuts lineage like a checkpoint but in one pass, and the copy behaves like any
+    table: later reads prune columns, push filters into the scan and give the planner real
+    size statistics. Use :func:`reliable_checkpoint` instead when partition order matters.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def workspace_root(spark: SparkSession) -> str:
     """Base folder for job outputs when the caller gives no explicit location."""
     configured = spark.conf.get(WORKSPACE_CONF, None)
