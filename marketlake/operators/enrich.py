@@ -18,6 +18,10 @@ Layout for scale:
   shuffle), and each line carries the weight ``payments * reviews``. Sums and means are
   linear, so the weighted aggregate equals the aggregate of the fanned-out rows while the
   shuffled volume stays proportional to the item lines.
+* The seller lookup contributes no column, only multiplicity: when one aggregate over the
+  (much smaller) sellers table shows its ids are unique and non-null, the join is an
+  identity and is skipped, which saves a shuffle of every item line and takes the seller
+  holding a tenth of all lines out of the join plan.
 * Join strategies are left to the planner: a side whose size statistics fall under the
   broadcast threshold (the fixed category translation, and at small scale the other
   lookups) is broadcast, larger ones are shuffled, and adaptive execution re-plans from
@@ -34,7 +38,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.coerce import number_or_zero, timestamp_or_null
 from marketlake.functions.measures import delivery_days, order_month, order_year, total_order_value
-from marketlake.operators.joins import left_join_null_safe
+from marketlake.operators.joins import key_is_unique, left_join_null_safe
 from marketlake.schemas import CURATED_COLUMNS, CURATED_KEYS
 
 ENRICHED_COLUMNS: tuple[str, ...] = (
@@ -94,10 +98,12 @@ def item_lines(
         number_or_zero("freight_value").alias("freight_value"),
     )
     p = products.select("product_id", "product_category_name")
-    s = sellers.select("seller_id")
     t = translation.select("product_category_name", "product_category_name_english")
     lines = left_join_null_safe(lines, p, "product_id")
-    lines = left_join_null_safe(lines, s, "seller_id")
+    if not key_is_unique(sellers, "seller_id"):
+        # The seller join adds no column; it only matters when seller ids repeat (or are
+        # null), in which case it multiplies the lines exactly as a relational join does.
+        lines = left_join_null_safe(lines, sellers.select("seller_id"), "seller_id")
     return left_join_null_safe(lines, t, "product_category_name")
 
 

@@ -41,3 +41,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     Beyond the bound the frame is returned unchanged, so the planner joins it by shuffle.
     """
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+
+
+def key_is_unique(df: DataFrame, key: str) -> bool:
+    """True when ``key`` is never null and never repeated in ``df`` (one aggregate job).
+
+    A left join to such a table, using none of its other columns, can neither drop nor
+    repeat a left row, so callers may skip it.
+    """
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    bad = per_key.where(F.col(key).isNull() | (F.col("__n") > 1))
+    return bad.limit(1).count() == 0

@@ -91,3 +91,12 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, rel: float = 1e-9, abs_to
         assert len(a) == len(b)
         for j, (x, y) in enumerate(zip(a, b)):
             assert _close(x, y, rel, abs_tol), f"row {i} col {got.columns[j]}: {x!r} != {y!r}\n{a}\n{b}"
+
+
+def duck_rows_from_frames(sql: str, frames: dict) -> pd.DataFrame:
+    """Run SQL in DuckDB over Spark DataFrames (small ones), registered under their names."""
+    con = duckdb.connect()
+    for name, df in frames.items():
+        con.register(f"{name}_frame", df.toPandas())
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM {name}_frame")
+    return con.execute(sql).df()

@@ -10,7 +10,7 @@ from marketlake.operators.warehouse import fact_orders
 from marketlake.plans.common import curated_inputs
 from marketlake.plans.curated import CURATED_ROWS_SQL, ORDERS_ENRICHED_SQL
 from marketlake.schemas import CURATED_COLUMNS, CURATED_KEYS
-from support import assert_same_rows, duck_rows
+from support import assert_same_rows, duck_rows, duck_rows_from_frames
 from tables import hand_tables
 
 
@@ -74,3 +74,14 @@ def test_null_state_groups_kept(spark, small_dir):
     total = cur.agg(F.sum("monthly_revenue")).first()[0]
     parts = cur.groupBy("customer_state").agg(F.sum("monthly_revenue").alias("r")).agg(F.sum("r")).first()[0]
     assert abs(total - parts) < 1e-6
+
+
+def test_repeated_seller_ids_still_multiply_lines(spark):
+    tables = hand_tables(spark)
+    # Two rows for seller s1 (invented): every line of s1 now joins twice.
+    tables["sellers"] = tables["sellers"].unionByName(tables["sellers"])
+    expected = duck_rows_from_frames(CURATED_ROWS_SQL, tables)
+    assert_same_rows(curate(tables), expected)
+    assert_same_rows(orders_enriched(tables), duck_rows_from_frames(ORDERS_ENRICHED_SQL, tables))
+    revenue = {r["product_id"]: r["monthly_revenue"] for r in curate(tables).where("customer_id = 'c1'").collect()}
+    assert revenue == {"p1": 880.0, "p2": 440.0}
