@@ -38,8 +38,13 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.coerce import number_or_zero, timestamp_or_null
 from marketlake.functions.measures import delivery_days, order_month, order_year, total_order_value
-from marketlake.operators.joins import key_is_unique, left_join_null_safe
-from marketlake.schemas import CURATED_COLUMNS, CURATED_KEYS
+from marketlake.operators.joins import key_is_unique, left_join, left_join_null_safe
+from marketlake.schemas import CURATED_COLUMNS, CURATED_KEYS, NON_NULL_COLUMNS
+
+
+def _lookup(left: DataFrame, right: DataFrame, key: str, right_table: str) -> DataFrame:
+    """Left join to a table's key, with plain equality when that key is declared non-null."""
+    return left_join(left, right, key, right_key_nullable=key not in NON_NULL_COLUMNS[right_table])
 
 ENRICHED_COLUMNS: tuple[str, ...] = (
     "order_id",
@@ -73,7 +78,7 @@ def order_rows(orders: DataFrame, customers: DataFrame) -> DataFrame:
         timestamp_or_null("order_delivered_customer_date").alias("order_delivered_customer_date"),
     )
     c = customers.select("customer_id", "customer_unique_id", "customer_city", "customer_state")
-    joined = left_join_null_safe(o, c, "customer_id")
+    joined = _lookup(o, c, "customer_id", "customers")
     return joined.select(
         "order_id",
         "customer_id",
@@ -99,12 +104,12 @@ def item_lines(
     )
     p = products.select("product_id", "product_category_name")
     t = translation.select("product_category_name", "product_category_name_english")
-    lines = left_join_null_safe(lines, p, "product_id")
+    lines = _lookup(lines, p, "product_id", "products")
     if not key_is_unique(sellers, "seller_id"):
         # The seller join adds no column; it only matters when seller ids repeat (or are
         # null), in which case it multiplies the lines exactly as a relational join does.
         lines = left_join_null_safe(lines, sellers.select("seller_id"), "seller_id")
-    return left_join_null_safe(lines, t, "product_category_name")
+    return _lookup(lines, t, "product_category_name", "category_translation")
 
 
 def orders_enriched(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -117,9 +122,9 @@ def orders_enriched(tables: Mapping[str, DataFrame]) -> DataFrame:
     reviews = tables["order_reviews"].select(
         "order_id", number_or_zero("review_score").alias("review_score")
     )
-    rows = left_join_null_safe(base, lines, "order_id")
-    rows = left_join_null_safe(rows, payments, "order_id")
-    rows = left_join_null_safe(rows, reviews, "order_id")
+    rows = _lookup(base, lines, "order_id", "order_items")
+    rows = _lookup(rows, payments, "order_id", "order_payments")
+    rows = _lookup(rows, reviews, "order_id", "order_reviews")
     rows = rows.withColumn("total_order_value", total_order_value())
     return rows.select(*ENRICHED_COLUMNS)
 
@@ -144,8 +149,8 @@ def weighted_lines(tables: Mapping[str, DataFrame]) -> DataFrame:
     ``score_count`` are the line's total and count of non-null review scores over them.
     """
     base = order_rows(tables["shop_orders"], tables["customers"])
-    base = left_join_null_safe(base, payment_counts(tables["order_payments"]), "order_id")
-    base = left_join_null_safe(base, review_totals(tables["order_reviews"]), "order_id")
+    base = _lookup(base, payment_counts(tables["order_payments"]), "order_id", "order_payments")
+    base = _lookup(base, review_totals(tables["order_reviews"]), "order_id", "order_reviews")
     pays = F.coalesce(F.col("payment_rows"), F.lit(1)).cast("double")
     base = base.select(
         "order_id",
@@ -169,7 +174,7 @@ def weighted_lines(tables: Mapping[str, DataFrame]) -> DataFrame:
         "product_category_name_english",
         total_order_value().alias("total_order_value"),
     )
-    return left_join_null_safe(base, lines, "order_id")
+    return _lookup(base, lines, "order_id", "order_items")
 
 
 def curate(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -30,6 +30,21 @@ def left_join_null_safe(left: DataFrame, right: DataFrame, keys: str | Sequence[
     return joined.drop(*[f"__right_{k}" for k in keys])
 
 
+def left_join(
+    left: DataFrame, right: DataFrame, key: str, right_key_nullable: bool = True
+) -> DataFrame:
+    """Left outer join on one same-named key where a null key matches only a null key.
+
+    When the right-hand key can never be null (declared so by its table), a null left key
+    has no partner under either rule, so plain equality gives the same rows; it is used
+    then, which lets the join reuse a hash partitioning on the key (for instance the one
+    an aggregation by that key already produced) instead of shuffling again.
+    """
+    if right_key_nullable:
+        return left_join_null_safe(left, right, key)
+    return left.join(right, key, "left")
+
+
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads no more than needed."""
     return df.limit(max_rows + 1).count() <= max_rows

@@ -71,6 +71,27 @@ RAW_TABLES: dict[str, tuple[str, ...]] = {
     ),
 }
 
+# Columns each export declares never null. A left join whose right-hand key is declared
+# non-null gives the same rows with plain equality as with null-matching keys (a null only
+# ever matches a null), so such joins use plain equality and keep the hash partitioning.
+NON_NULL_COLUMNS: dict[str, tuple[str, ...]] = {
+    "shop_orders": ("order_id", "order_status"),
+    "customers": ("customer_id", "customer_unique_id", "customer_city", "customer_state"),
+    "order_items": ("order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date"),
+    "order_payments": ("order_id", "payment_sequential", "payment_type", "payment_installments"),
+    "order_reviews": ("order_id", "review_id", "review_creation_date"),
+    "products": ("product_id",),
+    "sellers": ("seller_id", "seller_zip_code_prefix", "seller_city", "seller_state"),
+    "category_translation": ("product_category_name", "product_category_name_english"),
+    "geolocation": (
+        "geolocation_zip_code_prefix",
+        "geolocation_lat",
+        "geolocation_lng",
+        "geolocation_city",
+        "geolocation_state",
+    ),
+}
+
 # The eight tables the curated build reads (geolocation is profiled and landed only).
 CURATED_INPUTS: tuple[str, ...] = (
     "shop_orders",
