@@ -30,7 +30,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.operators.quality import CURATED_RULES
-from marketlake.plans.incremental import months_curated, order_months
+from marketlake.functions.coerce import timestamp_or_null
+from marketlake.functions.measures import order_month, order_year
+from marketlake.operators.enrich import curate
+from marketlake.plans.incremental import order_months, restrict_to_orders
 from marketlake.schemas import PARTITION_COLUMNS, STREAMED_TABLES
 from marketlake.sources import lake
 from marketlake.session import path_exists
@@ -79,7 +82,19 @@ def _landed(spark: SparkSession, state_dir: str, table: str, schema: T.StructTyp
     path = landed_path(state_dir, table)
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return spark.read.parquet(path).select(*schema.names)
+
+
+def _landed_orders_of_months(
+    spark: SparkSession, state_dir: str, schema: T.StructType, months: list[tuple[int, int]]
+) -> DataFrame:
+    """Landed order rows of the given purchase months, reading only those month folders."""
+    cond = None
+    for year, month in months:
+        term = (F.col("order_year") == F.lit(int(year))) & (F.col("order_month") == F.lit(int(month)))
+        cond = term if cond is None else cond | term
+    landed = spark.read.parquet(landed_path(state_dir, "shop_orders"))
+    return landed.where(cond).select(*schema.names)
 
 
 def _month_summaries(curated_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -118,14 +133,22 @@ def process_batch(
     spark = batch.sparkSession
     for table in STREAMED_TABLES:
         rows = batch.where(F.col(_TABLE) == table).select(*schemas[table].names)
-        rows.write.mode("overwrite").parquet(f"{landed_path(state_dir, table)}/batch={batch_id}")
+        target = f"{landed_path(state_dir, table)}/batch={batch_id}"
+        if table == "shop_orders":
+            # Order rows land by purchase month, so a month's recompute reads only its folders.
+            with_month = rows.withColumn("__ts", timestamp_or_null("order_purchase_timestamp"))
+            with_month = with_month.withColumns(
+                {"order_year": order_year("__ts"), "order_month": order_month("__ts")}
+            ).drop("__ts")
+            with_month.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(target)
+        else:
+            rows.write.mode("overwrite").parquet(target)
     # From here on the batch is read back from its landed files, never recomputed.
     this_batch = {
-        t: spark.read.schema(schemas[t]).parquet(f"{landed_path(state_dir, t)}/batch={batch_id}")
+        t: spark.read.parquet(f"{landed_path(state_dir, t)}/batch={batch_id}").select(*schemas[t].names)
         for t in STREAMED_TABLES
     }
     landed = {t: _landed(spark, state_dir, t, schemas[t]) for t in STREAMED_TABLES}
-    tables = {**lookups, **landed}
 
     touched_ids = reduce(
         DataFrame.unionByName,
@@ -139,8 +162,9 @@ def process_batch(
     month_list = [tuple(r) for r in order_months(this_batch["shop_orders"].unionByName(known)).collect()]
     if not month_list:
         return
-    months = spark.createDataFrame(month_list, "order_year int, order_month int")
-    lake.replace_partitions(months_curated(tables, months), lake_dir)
+    orders = _landed_orders_of_months(spark, state_dir, schemas["shop_orders"], month_list)
+    tables = restrict_to_orders({**lookups, **landed}, orders)
+    lake.replace_partitions(curate(tables), lake_dir)
     revenue, quality = _month_summaries(lake.read_month_list(spark, lake_dir, month_list))
     _replace_months(month_revenue_path(state_dir), revenue)
     _replace_months(month_quality_path(state_dir), quality)
