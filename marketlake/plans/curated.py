@@ -8,6 +8,7 @@ from marketlake.operators import cleaning
 from marketlake.operators.enrich import orders_enriched as enrich
 from marketlake.plans.common import curated_inputs, curated_rows, default_lake_dir
 from marketlake.sources import lake
+from marketlake.session import exclusive
 from marketlake.sources.tables import read_table
 
 # Sample month selection of the month-slice reader: the first half of 2018.
@@ -55,10 +56,12 @@ def build_curated_lake(
     and the partitioned copy and catalog are made from that copy.
     """
     target = lake_dir or default_lake_dir(spark, source_dir)
-    lake.write_curated(curated_rows(spark, source_dir), target)
-    flat = lake.in_curated_order(spark.read.parquet(lake.curated_path(target)))
-    lake.write_partitioned(flat, target)
-    lake.write_catalog(lake.partition_catalog(spark, target), target)
+    rows = curated_rows(spark, source_dir)
+    with exclusive(target):
+        lake.write_curated(rows, target)
+        flat = lake.in_curated_order(spark.read.parquet(lake.curated_path(target)))
+        lake.write_partitioned(flat, target)
+        lake.write_catalog(lake.partition_catalog(spark, target), target)
     return flat
 
 

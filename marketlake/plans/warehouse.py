@@ -12,6 +12,7 @@ from marketlake.operators import warehouse as wh
 from marketlake.plans.common import curated_rows, default_warehouse
 from marketlake.plans.curated import CURATED_SQL_CTES, build_curated_lake
 from marketlake.schemas import WAREHOUSE_SCHEMAS
+from marketlake.session import exclusive
 
 
 def fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -97,7 +98,7 @@ def load_warehouse(
         ordered.write.insertInto(f"`{database}`.`{name}`", overwrite=True)
 
     # The five loads are independent jobs over the same curated copy; run them side by side.
-    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+    with exclusive(location), ThreadPoolExecutor(max_workers=len(tables)) as pool:
         list(pool.map(replace, tables))
     counts = [
         spark.table(f"`{database}`.`{name}`").agg(F.count(F.lit(1)).alias("rows"))

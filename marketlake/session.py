@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import threading
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -92,3 +94,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+@contextmanager
+def exclusive(location: str):
+    """Serialise the jobs of this process that replace the same output location.
+
+    Two concurrent overwrites of one folder would delete each other's files; jobs started
+    from several threads of one application take turns instead.
+    """
+    with _LOCKS_GUARD:
+        lock = _LOCKS.setdefault(location.rstrip("/"), threading.Lock())
+    with lock:
+        yield
