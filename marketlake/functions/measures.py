@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 _SECONDS_PER_DAY = 86_400.0
 
 
+def _c(c: str | Column) -> Column:
+    return c if isinstance(c, Column) else F.col(c)
+
+
 def total_order_value(price: str = "price", freight: str = "freight_value") -> Column:
     """Item price plus freight, each missing value taken as 0."""
     return F.coalesce(F.col(price), F.lit(0.0)) + F.coalesce(F.col(freight), F.lit(0.0))
@@ -37,11 +41,11 @@ def _seconds_of_day(ts: Column) -> Column:
     )
 
 
-def order_year(purchased: str = "order_purchase_timestamp") -> Column:
+def order_year(purchased: str | Column = "order_purchase_timestamp") -> Column:
     """Purchase year, 0 when the purchase time is unknown."""
-    return F.coalesce(F.year(F.col(purchased)), F.lit(0)).cast("int")
+    return F.coalesce(F.year(_c(purchased)), F.lit(0)).cast("int")
 
 
-def order_month(purchased: str = "order_purchase_timestamp") -> Column:
+def order_month(purchased: str | Column = "order_purchase_timestamp") -> Column:
     """Purchase month, 0 when the purchase time is unknown."""
-    return F.coalesce(F.month(F.col(purchased)), F.lit(0)).cast("int")
+    return F.coalesce(F.month(_c(purchased)), F.lit(0)).cast("int")

@@ -11,21 +11,16 @@ result, so nothing is lost or counted twice.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.coerce import timestamp_or_null
 from marketlake.functions.measures import order_month, order_year
 from marketlake.operators.enrich import curate
-from marketlake.operators.joins import broadcast_if_small
-from marketlake.schemas import PARTITION_COLUMNS
 from marketlake.sources import lake
 
-# Months of the purchase span (a few dozen); checked before the month list is broadcast.
-MONTH_BROADCAST_ROWS = 100_000
-
 
 def order_months(orders: DataFrame) -> DataFrame:
     """Distinct purchase (year, month) of the given order rows, (0, 0) for unknown times."""
@@ -33,32 +28,42 @@ def order_months(orders: DataFrame) -> DataFrame:
     return stamped.select(order_year().alias("order_year"), order_month().alias("order_month")).distinct()
 
 
-def orders_in_months(orders: DataFrame, months: DataFrame) -> DataFrame:
+def month_list(orders: DataFrame) -> list[tuple[int, int]]:
+    """The purchase months of some order rows, gathered as a short list.
+
+    Its length is bounded by the purchase span (a few dozen months), whatever the rows.
+    """
+    return sorted((int(r[0]), int(r[1])) for r in order_months(orders).collect())
+
+
+def in_months(months: Sequence[tuple[int, int]], year: Column, month: Column) -> Column:
+    """Predicate: (year, month) is one of ``months`` (one set lookup on ``year*100+month``)."""
+    return (year * F.lit(100) + month).isin([y * 100 + m for y, m in months])
+
+
+def orders_in_months(orders: DataFrame, months: Sequence[tuple[int, int]]) -> DataFrame:
     """The order rows whose purchase month is one of ``months``."""
-    stamped = orders.withColumns(
-        {
-            "__ts": timestamp_or_null("order_purchase_timestamp"),
-        }
-    ).withColumns({"order_year": order_year("__ts"), "order_month": order_month("__ts")})
-    picked = stamped.join(broadcast_if_small(months, MONTH_BROADCAST_ROWS), list(PARTITION_COLUMNS), "left_semi")
-    return picked.drop("__ts", "order_year", "order_month")
+    stamped = orders.withColumn("__ts", timestamp_or_null("order_purchase_timestamp"))
+    keyed = stamped.withColumns({"__y": order_year("__ts"), "__m": order_month("__ts")})
+    return keyed.where(in_months(months, F.col("__y"), F.col("__m"))).drop("__ts", "__y", "__m")
 
 
 def restrict_to_orders(tables: Mapping[str, DataFrame], orders: DataFrame) -> dict[str, DataFrame]:
     """The curated inputs cut down to the given orders (lines, payments, reviews by order id).
 
     Semi-joins keep each order-keyed table to the rows that can reach the recomputed
-    months, so a refresh reads all rows but shuffles only the affected ones.
+    months, so the later joins and aggregates shuffle only those rows. Order ids are
+    declared non-null, so plain equality is exact.
     """
     ids = orders.select("order_id").distinct()
     out = dict(tables)
     out["shop_orders"] = orders
     for name in ("order_items", "order_payments", "order_reviews"):
-        out[name] = tables[name].join(ids, tables[name]["order_id"].eqNullSafe(ids["order_id"]), "left_semi")
+        out[name] = tables[name].join(ids, "order_id", "left_semi")
     return out
 
 
-def months_curated(tables: Mapping[str, DataFrame], months: DataFrame) -> DataFrame:
+def months_curated(tables: Mapping[str, DataFrame], months: Sequence[tuple[int, int]]) -> DataFrame:
     """Exact curated rows of the given months from all the rows in ``tables``."""
     orders = orders_in_months(tables["shop_orders"], months)
     return curate(restrict_to_orders(tables, orders))
@@ -71,14 +76,12 @@ def build_partitioned(tables: Mapping[str, DataFrame], lake_dir: str) -> str:
 
 def refresh_months(
     tables: Mapping[str, DataFrame], new_orders: DataFrame, lake_dir: str
-) -> DataFrame:
+) -> list[tuple[int, int]]:
     """Rewrite the month partitions touched by ``new_orders``; returns the months rewritten.
 
-    ``tables`` must already include ``new_orders`` among its order rows. The months are
-    collected (a bounded list: one entry per month of the purchase span) so the write
-    touches exactly those folders.
+    ``tables`` must already include ``new_orders`` among its order rows.
     """
-    months = order_months(new_orders)
-    rows = months_curated(tables, months)
-    lake.replace_partitions(rows, lake_dir)
+    months = month_list(new_orders)
+    if months:
+        lake.replace_partitions(months_curated(tables, months), lake_dir)
     return months

@@ -19,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.schemas import CURATED_COLUMNS, CURATED_KEYS, CURATED_SCHEMA, PARTITION_COLUMNS
+from marketlake.schemas import CURATED_COLUMNS, CURATED_SCHEMA, PARTITION_COLUMNS
 
 
 def curated_path(lake_dir: str) -> str:
@@ -54,13 +54,14 @@ def write_curated(curated: DataFrame, lake_dir: str) -> str:
 
 
 def layout_for_partitions(curated: DataFrame) -> DataFrame:
-    """Range-partition rows on the full key so each task writes one or two month folders.
+    """Group rows by month before a partitioned write, splitting oversized months.
 
-    The nine keys are unique per row, so even a month or a customer holding a third of the
-    rows splits evenly across tasks, and each month gets a few large files rather than one
-    small file per task.
+    The rebalance hint hashes rows on (year, month), so each task writes one month folder
+    instead of a small file in every month, and adaptive execution splits a month that is
+    too large into several tasks (and merges tiny ones). Unlike a range repartition it
+    needs no sampling pass, so the rows being written are computed once.
     """
-    return curated.repartitionByRange(*[F.asc_nulls_last(k) for k in CURATED_KEYS])
+    return curated.hint("rebalance", *PARTITION_COLUMNS)
 
 
 def write_partitioned(curated: DataFrame, lake_dir: str) -> str:
@@ -161,9 +162,8 @@ def read_partitioned(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def read_month_list(spark: SparkSession, lake_dir: str, months: Iterable[tuple[int, int]]) -> DataFrame:
     """Curated rows of an explicit list of (year, month) pairs, from those partitions only."""
-    cond = None
+    cond = F.lit(False)
     for year, month in months:
-        term = (F.col("order_year") == F.lit(int(year))) & (F.col("order_month") == F.lit(int(month)))
-        cond = term if cond is None else cond | term
+        cond = cond | ((F.col("order_year") == F.lit(int(year))) & (F.col("order_month") == F.lit(int(month))))
     df = spark.read.parquet(processed_path(lake_dir))
-    return in_curated_order(df.where(cond if cond is not None else F.lit(False)))
+    return in_curated_order(df.where(cond))

@@ -33,7 +33,7 @@ from marketlake.operators.quality import CURATED_RULES
 from marketlake.functions.coerce import timestamp_or_null
 from marketlake.functions.measures import order_month, order_year
 from marketlake.operators.enrich import curate
-from marketlake.plans.incremental import order_months, restrict_to_orders
+from marketlake.plans.incremental import in_months, month_list, restrict_to_orders
 from marketlake.schemas import PARTITION_COLUMNS, STREAMED_TABLES
 from marketlake.sources import lake
 from marketlake.session import path_exists
@@ -89,12 +89,8 @@ def _landed_orders_of_months(
     spark: SparkSession, state_dir: str, schema: T.StructType, months: list[tuple[int, int]]
 ) -> DataFrame:
     """Landed order rows of the given purchase months, reading only those month folders."""
-    cond = None
-    for year, month in months:
-        term = (F.col("order_year") == F.lit(int(year))) & (F.col("order_month") == F.lit(int(month)))
-        cond = term if cond is None else cond | term
     landed = spark.read.parquet(landed_path(state_dir, "shop_orders"))
-    return landed.where(cond).select(*schema.names)
+    return landed.where(in_months(months, F.col("order_year"), F.col("order_month"))).select(*schema.names)
 
 
 def _month_summaries(curated_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -154,18 +150,16 @@ def process_batch(
         DataFrame.unionByName,
         [this_batch[t].select("order_id") for t in ("order_items", "order_payments", "order_reviews")],
     ).distinct()
-    known = landed["shop_orders"].join(
-        touched_ids, landed["shop_orders"]["order_id"].eqNullSafe(touched_ids["order_id"]), "left_semi"
-    )
+    known = landed["shop_orders"].join(touched_ids, "order_id", "left_semi")
     # The touched months are a short list (bounded by the purchase span), fixed once here
     # so every write of this batch covers the same months.
-    month_list = [tuple(r) for r in order_months(this_batch["shop_orders"].unionByName(known)).collect()]
-    if not month_list:
+    months = month_list(this_batch["shop_orders"].unionByName(known))
+    if not months:
         return
-    orders = _landed_orders_of_months(spark, state_dir, schemas["shop_orders"], month_list)
+    orders = _landed_orders_of_months(spark, state_dir, schemas["shop_orders"], months)
     tables = restrict_to_orders({**lookups, **landed}, orders)
     lake.replace_partitions(curate(tables), lake_dir)
-    revenue, quality = _month_summaries(lake.read_month_list(spark, lake_dir, month_list))
+    revenue, quality = _month_summaries(lake.read_month_list(spark, lake_dir, months))
     _replace_months(month_revenue_path(state_dir), revenue)
     _replace_months(month_quality_path(state_dir), quality)
 

@@ -66,7 +66,7 @@ def test_incremental_refresh_equals_full_build_and_leaves_other_months(spark, sm
     build_partitioned({**tables, "shop_orders": load1}, target)
     before = _files(lake.processed_path(target))
     months = refresh_months({**tables, "shop_orders": load1.unionByName(load2)}, load2, target)
-    touched = {f"order_year={r[0]}/order_month={r[1]}" for r in months.collect()}
+    touched = {f"order_year={y}/order_month={m}" for y, m in months}
     after = _files(lake.processed_path(target))
     for part, files in before.items():
         if part not in touched:
