@@ -51,11 +51,17 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
+    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
 
-    Beyond the bound the frame is returned unchanged, so the planner joins it by shuffle.
+    The check gathers at most ``max_rows + 1`` rows once; when the bound holds, that copy is
+    what gets broadcast, so the frame (often an aggregate over a large input) is not
+    computed a second time for the join. Beyond the bound the frame is returned unchanged
+    and the planner joins it by shuffle.
     """
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
 
 
 def key_is_unique(df: DataFrame, key: str) -> bool:
