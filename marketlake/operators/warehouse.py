@@ -216,3 +216,27 @@ def top_sellers_by_revenue(fact: DataFrame, k: int = 10) -> DataFrame:
     )
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", "seller_id", "revenue")
+
+
+def seller_delivery_ranking(fact: DataFrame) -> DataFrame:
+    """Per seller: fact rows, revenue and mean delivery days, ranked fastest first.
+
+    Rows without a seller (orders without item lines) are left out. Rank 1 has the lowest
+    mean delivery days; ties go to the smaller seller id. Sellers grow with the data, so
+    the ranking uses distributed positions instead of a single-task window.
+    """
+    per_seller = (
+        fact.where(F.col("seller_id").isNotNull())
+        .groupBy("seller_id")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("monthly_revenue").alias("revenue"),
+            F.avg("delivery_days").alias("avg_delivery_days"),
+        )
+    )
+    ranked = ordered_positions(
+        per_seller, [F.asc("avg_delivery_days"), F.asc("seller_id")], position_col="__position"
+    )
+    return ranked.select(
+        (F.col("__position") + 1).cast("int").alias("rank"), "seller_id", "orders", "revenue", "avg_delivery_days"
+    )

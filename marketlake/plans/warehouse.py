@@ -74,6 +74,11 @@ def top_sellers_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.top_sellers_by_revenue(_fact(spark, source_dir))
 
 
+def seller_delivery_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sellers ranked by mean fact delivery days, fastest first, with rows and revenue."""
+    return wh.seller_delivery_ranking(_fact(spark, source_dir))
+
+
 def _ddl(schema) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -209,3 +214,14 @@ SELECT table_name, rows, null_key_rows, repeated_key_rows,
   null_key_rows = 0 AND repeated_key_rows = 0 AS valid
 FROM audit"""
 )
+SELLER_DELIVERY_RANKING_SQL = (
+    CURATED_SQL_CTES
+    + """, per_seller AS (
+  SELECT seller_id, count(*) AS orders, sum(monthly_revenue) AS revenue,
+    avg(delivery_days) AS avg_delivery_days
+  FROM fact WHERE seller_id IS NOT NULL GROUP BY seller_id
+)
+SELECT CAST(row_number() OVER (ORDER BY avg_delivery_days, seller_id) AS INTEGER) AS rank,
+  seller_id, orders, revenue, avg_delivery_days
+FROM per_seller"""
+)

@@ -61,3 +61,12 @@ def test_warehouse_load_is_idempotent_and_audited(spark, small_dir):
     assert first == second
     assert first["fact_orders"] == curated_rows(spark, small_dir).count()
     assert_same_rows(check_primary_keys(spark, small_dir), duck_rows(CHECK_PRIMARY_KEYS_SQL, small_dir))
+
+
+def test_seller_delivery_ranking_matches_sql(spark, small_dir):
+    from marketlake.plans.warehouse import SELLER_DELIVERY_RANKING_SQL
+
+    ranked = wh.seller_delivery_ranking(wh.fact_rows(curated_rows(spark, small_dir)))
+    assert_same_rows(ranked, duck_rows(SELLER_DELIVERY_RANKING_SQL, small_dir))
+    ranks = sorted(r["rank"] for r in ranked.collect())
+    assert ranks == list(range(1, len(ranks) + 1))
