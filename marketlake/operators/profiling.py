@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 from marketlake.functions.coerce import is_missing, null_missing
 from marketlake.sources.tables import missing_columns_by_table
 
+# Largest number of repeated row hashes broadcast to pick out the rows to compare in full.
+CANDIDATE_HASHES = 1_000_000
+
 
 def _typed_columns(df: DataFrame) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
@@ -65,50 +68,63 @@ def normalised_rows(df: DataFrame) -> DataFrame:
     return df.select(*[null_missing(F.col(f"`{c}`"), t).alias(c) for c, t in _typed_columns(df)])
 
 
-def duplicate_count(df: DataFrame, table_name: str) -> DataFrame:
+def _full_row_duplicates(rows: DataFrame) -> DataFrame:
+    groups = rows.groupBy(*[F.col(f"`{c}`") for c in rows.columns]).count()
+    return groups.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias("duplicates"))
+
+
+def duplicate_count(df: DataFrame, table_name: str, max_candidates: int = CANDIDATE_HASHES) -> DataFrame:
     """Rows equal in every column to an earlier row: per group of equal rows, size minus one.
 
-    Equal rows are counted by a group-by on all columns; partial aggregation collapses a
-    group of copies inside each task before the shuffle, so even a group holding a third
-    of the table moves one row per task.
+    Exact, in two phases so that wide rows (free text) are not all shuffled:
+
+    1. Each (normalised) row is reduced to a 96-bit hash and rows are counted per hash;
+       only these small keys are shuffled, combined map-side.
+    2. Rows whose hash occurs more than once are candidates; only they are grouped on
+       their full content, which decides exactly (a shared hash alone never counts).
+
+    The candidate hashes are broadcast after a size check; beyond the bound every row is
+    grouped on its full content in one phase. Either way a group of copies holding a third
+    of the table collapses map-side to one partial row per task.
     """
-    groups = normalised_rows(df).groupBy(*[F.col(f"`{c}`") for c in df.columns]).count()
-    return groups.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias("duplicates")).select(
-        F.lit(table_name).alias("table_name"), "duplicates"
+    rows = normalised_rows(df)
+    cols = [F.col(f"`{c}`") for c in rows.columns]
+    keyed = rows.withColumns({"__h1": F.xxhash64(*cols), "__h2": F.hash(*cols)})
+    repeated = (
+        keyed.groupBy("__h1", "__h2").count().where(F.col("count") > 1).select("__h1", "__h2")
     )
+    candidates = repeated.limit(max_candidates + 1).collect()
+    if len(candidates) > max_candidates:
+        result = _full_row_duplicates(rows)
+    elif not candidates:
+        result = rows.sparkSession.createDataFrame([(0,)], "duplicates bigint")
+    else:
+        hashes = F.broadcast(rows.sparkSession.createDataFrame(candidates, "__h1 bigint, __h2 int"))
+        suspects = keyed.join(hashes, ["__h1", "__h2"], "left_semi").drop("__h1", "__h2")
+        result = _full_row_duplicates(suspects)
+    return result.select(F.lit(table_name).alias("table_name"), "duplicates")
 
 
 def table_profile(df: DataFrame, table_name: str) -> DataFrame:
     """One-row profile: rows, columns, duplicates and missing counts per column.
 
-    Fused into one pass: rows are grouped on all (normalised) columns, and row, missing and
-    repeat counts are all sums over the groups, so the table is scanned once.
+    Row and missing counts come from one aggregate pass without a shuffle; duplicates from
+    :func:`duplicate_count`, which shuffles row hashes rather than whole rows.
     """
     cols = df.columns
-    groups = normalised_rows(df).groupBy(*[F.col(f"`{c}`") for c in cols]).count()
-    agg = groups.agg(
-        F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("rows"),
-        F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias("duplicates"),
-        *[
-            F.coalesce(F.sum(F.when(F.col(f"`{c}`").isNull(), F.col("count"))), F.lit(0))
-            .cast("long")
-            .alias(f"__m{i}")
-            for i, c in enumerate(cols)
-        ],
+    long = missing_counts(df, table_name)
+    summary = long.groupBy("table_name").agg(
+        F.max("rows").alias("rows"),
+        F.map_from_entries(F.collect_list(F.struct("column_name", "missing_count"))).alias("missing_counts"),
+        F.map_from_entries(F.collect_list(F.struct("column_name", "null_fraction"))).alias("null_fractions"),
     )
-    counts = F.create_map(*[x for i, c in enumerate(cols) for x in (F.lit(c), F.col(f"__m{i}"))])
-    fractions = F.create_map(
-        *[
-            x
-            for i, c in enumerate(cols)
-            for x in (F.lit(c), F.try_divide(F.col(f"__m{i}").cast("double"), F.col("rows")))
-        ]
-    )
-    return agg.select(
-        F.lit(table_name).alias("table_name"),
-        "rows",
+    dups = duplicate_count(df, table_name)
+    joined = summary.join(dups, "table_name")
+    return joined.select(
+        "table_name",
+        F.col("rows").cast("long").alias("rows"),
         F.lit(len(cols)).cast("int").alias("columns"),
         "duplicates",
-        counts.alias("missing_counts"),
-        fractions.alias("null_fractions"),
+        "missing_counts",
+        "null_fractions",
     )

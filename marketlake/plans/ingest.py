@@ -47,7 +47,9 @@ def profile_null_fractions(spark: SparkSession, source_dir: str) -> DataFrame:
 def profile_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whole-row repeats of every raw table, missing values comparing equal."""
     tables = _raw_tables(spark, source_dir)
-    return reduce(DataFrame.unionByName, [profiling.duplicate_count(df, n) for n, df in tables.items()])
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        parts = list(pool.map(lambda item: profiling.duplicate_count(item[1], item[0]), tables.items()))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def raw_csv_round_trip(

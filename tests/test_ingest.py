@@ -105,3 +105,22 @@ def test_report_json_layout(spark, small_dir, scratch_dir):
                    for f in os.listdir(f"{scratch_dir}/raw/_report") if f.startswith("part-"))
     doc = json.loads(text)
     assert [e["table_name"] for e in doc["files"]] == ["customers", "sellers"]
+
+
+def test_duplicate_count_paths_agree_with_brute_force(spark):
+    import random
+
+    rnd = random.Random(11)
+    # Invented rows: a hot group of copies (a third of the table), pairs, and unique rows.
+    rows = [("hot", "same text", None)] * 300
+    rows += [(f"k{rnd.randint(0, 150)}", "t", "NA" if rnd.random() < 0.3 else None) for _ in range(400)]
+    rows += [(f"u{i}", f"text {i}", str(i)) for i in range(200)]
+    df = spark.createDataFrame(rows, "a string, b string, c string").repartition(6)
+    seen = {}
+    for a, b, c in rows:
+        key = (a, b, None if c in (None, "NA") else c)
+        seen[key] = seen.get(key, 0) + 1
+    expected = sum(n - 1 for n in seen.values())
+    two_phase = profiling.duplicate_count(df, "t").collect()[0]["duplicates"]
+    one_phase = profiling.duplicate_count(df, "t", max_candidates=0).collect()[0]["duplicates"]
+    assert two_phase == one_phase == expected
