@@ -50,12 +50,20 @@ def filter_options(curated: DataFrame) -> DataFrame:
 def kpis(curated: DataFrame) -> DataFrame:
     """One row: total revenue (0 when empty), mean of curated delivery means, accounts.
 
-    ``customers`` counts distinct non-null customer ids (accounts, not persons).
+    ``customers`` counts distinct non-null customer ids (accounts, not persons). The
+    figures are rolled up per customer id first (combined map-side, one compact shuffle),
+    then once more overall; a distinct count mixed with sums would instead duplicate every
+    row before shuffling.
     """
-    return curated.agg(
-        F.coalesce(F.sum("monthly_revenue"), F.lit(0.0)).alias("revenue"),
-        F.avg("avg_delivery_days").alias("avg_delivery_days"),
-        F.count_distinct("customer_id").cast("long").alias("customers"),
+    per_customer = curated.groupBy("customer_id").agg(
+        F.sum("monthly_revenue").alias("__revenue"),
+        F.sum("avg_delivery_days").alias("__delivery"),
+        F.count("avg_delivery_days").alias("__rows"),
+    )
+    return per_customer.agg(
+        F.coalesce(F.sum("__revenue"), F.lit(0.0)).alias("revenue"),
+        F.try_divide(F.sum("__delivery"), F.sum("__rows")).alias("avg_delivery_days"),
+        F.count("customer_id").cast("long").alias("customers"),
     )
 
 

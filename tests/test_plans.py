@@ -55,3 +55,8 @@ def test_curated_aggregation_is_partial_before_shuffle(spark, small_dir):
 
     plan = _plan(curate(curated_inputs(spark, small_dir)))
     assert "partial_sum" in plan
+
+
+def test_kpis_do_not_duplicate_rows(spark, small_dir):
+    plan = _plan(dash.kpis(curated_rows(spark, small_dir)))
+    assert "Expand" not in plan
