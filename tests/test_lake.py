@@ -88,3 +88,17 @@ def _files(root):
                 (f, os.stat(os.path.join(folder, f)).st_mtime_ns) for f in os.listdir(folder) if f.endswith(".parquet")
             )
     return out
+
+
+def test_catalog_json_layout(spark, small_dir, scratch_dir):
+    import json
+
+    target = f"{scratch_dir}/lake"
+    build_curated_lake(spark, small_dir, target)
+    folder = lake.catalog_path(target)
+    text = "".join(open(os.path.join(folder, f)).read() for f in os.listdir(folder) if f.startswith("part-"))
+    doc = json.loads(text)
+    entries = doc["partitions"]
+    keys = [(e["order_year"], e["order_month"]) for e in entries]
+    assert keys == sorted(keys) and len(keys) == len(set(keys))
+    assert all(os.path.isdir(e["path"]) for e in entries)
