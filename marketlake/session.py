@@ -10,7 +10,6 @@ output lands on storage all executors share.
 from __future__ import annotations
 
 import hashlib
-import tempfile
 import threading
 import uuid
 from contextlib import contextmanager
@@ -21,31 +20,26 @@ WORKSPACE_CONF = "spark.marketlake.workspace"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The configured shared checkpoint folder; applies it to the context if needed."""
+    """The shared checkpoint folder; applies it to the context if needed.
+
+    It is ``spark.checkpoint.dir`` or, where that is unset, a folder inside the warehouse
+    (``spark.sql.warehouse.dir``), which all executors share as well.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = _local_scratch(spark, "checkpoints")
-        spark.conf.set("spark.checkpoint.dir", configured)
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
-def _local_scratch(spark: SparkSession, what: str) -> str:
-    """A fresh folder for an unset location, allowed only in local mode.
-
-    In local mode every executor is a thread of the one JVM on this machine, so a local
-    folder is shared by all of them. On a cluster the location must be configured.
-    """
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(
-            f"no folder configured for {what}: set spark.checkpoint.dir (and optionally "
-            f"{WORKSPACE_CONF}) to shared storage such as an HDFS or object-store path"
-        )
-    return tempfile.mkdtemp(prefix=f"marketlake-{what}-")
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have Hadoop remove an intermediate copy when the application's JVM ends."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
@@ -64,11 +58,13 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     This cuts lineage like a checkpoint but in one pass, and the copy behaves like any
     table: later reads prune columns, push filters into the scan and give the planner real
     size statistics. Use :func:`reliable_checkpoint` instead when partition order matters.
+    The copy is removed when the application ends.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    delete_at_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def workspace_root(spark: SparkSession) -> str:
@@ -76,9 +72,7 @@ def workspace_root(spark: SparkSession) -> str:
     configured = spark.conf.get(WORKSPACE_CONF, None)
     if configured:
         return configured.rstrip("/")
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = checkpoint_dir(spark)
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
     return f"{base.rstrip('/')}/marketlake-workspace"
 
 
