@@ -124,8 +124,8 @@ def decode_bits(bits: bytes, checkpoints: np.ndarray, n: int, table: np.ndarray)
 def _count_ids(batches: Iterator[pa.RecordBatch], n_ids: int) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(n_ids, dtype=np.int64)
     for batch in batches:
-        for ids in batch.column(0):
-            counts += np.bincount(np.frombuffer(ids.as_py(), dtype=STORED), minlength=n_ids)
+        ids = np.frombuffer(b"".join(batch.column(0).to_pylist()), dtype=STORED)
+        counts += np.bincount(ids, minlength=n_ids)
     used = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["id", "n"])
 

@@ -11,20 +11,80 @@ from __future__ import annotations
 
 import json
 import re
-from itertools import chain
+from array import array
 
 import numpy as np
 
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-# Marks that end many words; behind a letter or digit they are always a piece of their own.
+# Marks that end many words; behind a letter they are always a piece of their own.
 _MARKS = ".,;:!?*#$%&|"
 
 
+def _byte_characters() -> dict[int, int]:
+    """The characters by which byte-level vocabularies write bytes, keyed by byte.
+
+    Visible Latin-1 characters stand for themselves, the other bytes, in ascending order, for
+    the characters from 256 on.
+    """
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in visible]
+    return {b: 256 + k for k, b in enumerate(others)}
+
+
+class _Spaced(Exception):
+    """White-space characters meet, so the words around them don't stand alone."""
+
+
+class _Words(dict):
+    """Ids of words, each learned when it is first asked for. ``space`` stands before them.
+
+    Once the cache holds ``most`` words it ages: words that come up again move to the new
+    one, the others are dropped when that is full.
+    """
+
+    def __init__(self, tokenizer, number: str, space: str, most: int, starts: _Words | None):
+        super().__init__()
+        self.tokenizer, self.model, self.number = tokenizer, tokenizer.model, number
+        self.space, self.most, self.older = space, most, {}
+        self.characters = _byte_characters()
+        self.starts = self if starts is None else starts  # words without a space before them
+
+    def age(self) -> None:
+        if len(self) > self.most:
+            self.older = dict(self)
+            self.clear()
+
+    def __missing__(self, word: str) -> bytes:
+        found = self.older.get(word)
+        if found is None:
+            found = self._learn(word)
+        self[word] = found
+        return found
+
+    def _learn(self, word: str) -> bytes:
+        if word.isalpha():  # one piece, which the model takes as it is
+            raw = (self.space + word).encode().decode("latin-1").translate(self.characters)
+            return array(self.number, [x.id for x in self.model.tokenize(raw)]).tobytes()
+        if not word or word[0].isspace() or word[-1].isspace():
+            raise _Spaced
+        stem = word.rstrip(_MARKS)
+        if stem != word and stem.isalpha():
+            return self[stem] + self.starts[word[len(stem) :]]
+        line, new_line, rest = word.partition("\n")
+        if new_line and not line[-1].isspace() and not rest[0].isspace():
+            return self[line] + self.whole(new_line) + self.starts[rest]
+        return self.whole(self.space + word)
+
+    def whole(self, text: str) -> bytes:
+        found = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return array(self.number, found).tobytes()
+
+
 class TextEncoder:
-    """Encodes texts with the tokenizer file at ``path``; ids come as little-endian bytes.
+    """Encodes texts with the tokenizer file at ``path``; ids come as numbers of ``dtype``.
 
-    ``cached_words`` bounds the cache: when it is full, it starts anew. Strings of special
-    tokens inside a text are ordinary text.
+    ``cached_words`` bounds the cache. Strings of special tokens inside a text are ordinary
+    text.
     """
 
     def __init__(self, path: str, dtype: str = "<u4", cached_words: int = 1_000_000):
@@ -32,8 +92,7 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.dtype, self.cached_words = np.dtype(dtype), cached_words
-        if self.tokenizer.get_vocab_size() - 1 > np.iinfo(self.dtype).max:
+        if self.tokenizer.get_vocab_size() - 1 > np.iinfo(dtype).max:
             raise ValueError(f"the ids of {path} don't fit {dtype}")
         settings = json.loads(self.tokenizer.to_str())
         pre = settings["pre_tokenizer"] or {}
@@ -43,84 +102,22 @@ class TextEncoder:
             and pre.get("use_regex", True)
             and not pre.get("add_prefix_space", True)
         )
-        opens = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
-        opens[[i for token, i in self.tokenizer.get_vocab().items() if token[:1] == "Ġ"]] = True
-        self.opens_word = opens
-        self.first: dict[str, bytes] = {}
-        self.later: dict[str, bytes] = {}
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype=self.dtype).tobytes() for x in found]
-
-    def _learn_first(self, words: set[str]) -> None:
-        if len(self.first) > self.cached_words // 4:
-            self.first.clear()
-        new = list(words - self.first.keys())
-        self.first.update(zip(new, self._whole(new), strict=True))
-
-    def _learn_later(self, words: set[str]) -> None:
-        """Ids of words that follow a space; words with white space at an end are left out."""
-        new = words - self.later.keys()
-        if len(self.later) + len(new) > self.cached_words and self.later:
-            self.later.clear()
-            new = words
-        stems, marked, spaced = set(), [], []
-        for word in new:
-            if word and not word[0].isspace() and not word[-1].isspace():
-                stem = word.rstrip(_MARKS)
-                if " " in word:
-                    spaced.append(word)
-                elif stem != word and stem[-1:].isalnum():
-                    stems.add(stem)
-                    marked.append((word, stem))
-                else:
-                    stems.add(word)
-        self._learn_plain(list(stems - self.later.keys()))
-        if spaced:
-            self.later.update(zip(spaced, self._whole([f" {w}" for w in spaced]), strict=True))
-        self._learn_first({word[len(stem) :] for word, stem in marked})
-        for word, stem in marked:
-            self.later[word] = self.later[stem] + self.first[word[len(stem) :]]
-
-    def _learn_plain(self, words: list[str]) -> None:
-        """All words in one text; an id that opens with a space starts the next word."""
-        if not words:
-            return
-        text = " " + " ".join(words)
-        found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-        ids = np.array(found, dtype=self.dtype)
-        starts = np.flatnonzero(self.opens_word[ids]) * self.dtype.itemsize
-        if len(starts) != len(words):
-            self.later.update(zip(words, self._whole([f" {w}" for w in words]), strict=True))
-            return
-        raw, cuts = ids.tobytes(), [*starts.tolist(), ids.nbytes]
-        self.later.update(zip(words, (raw[a:b] for a, b in zip(cuts, cuts[1:])), strict=False))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, in the encoder's number format."""
+        number = np.dtype(dtype).char
+        self.starts = _Words(self.tokenizer, number, "", cached_words // 8, None)
+        self.words = _Words(self.tokenizer, number, " ", cached_words // 2, self.starts)
+
+    def encode(self, text: str) -> bytes:
         if not self.by_word:
-            return self._whole(texts)
-        parts = [text.split(" ") for text in texts]
-        self._learn_first({words[0] for words in parts})
-        self._learn_later(set(chain.from_iterable(words[1:] for words in parts)))
-        out = []
-        for text, words in zip(texts, parts, strict=True):
-            try:
-                later = b"".join(map(self.later.__getitem__, words[1:]))
-                if words[0] == "" or words[0][-1:].isspace():
-                    raise KeyError(words[0])
-                out.append(self.first[words[0]] + later)
-            except KeyError:  # several white-space characters meet somewhere
-                out.append(self._encode_spaced(text))
-        return out
-
-    def _encode_spaced(self, text: str) -> bytes:
+            return self.starts.whole(text)
+        self.starts.age()
+        self.words.age()
         if not text:
             return b""
-        head, *words = _SINGLE_SPACE.split(text)
-        new = [w for w in dict.fromkeys(words) if w not in self.later]
-        known = dict(zip(new, self._whole([f" {w}" for w in new]), strict=True))
-        return self._whole([head])[0] + b"".join(
-            known[w] if w in known else self.later[w] for w in words
+        first, *words = text.split(" ")
+        try:
+            return self.starts[first] + b"".join(map(self.words.__getitem__, words))
+        except _Spaced:
+            first, *words = _SINGLE_SPACE.split(text)
+        return self.starts.whole(first) + b"".join(
+            self.words[w] if w.isalpha() else self.words.whole(f" {w}") for w in words
         )

@@ -42,7 +42,7 @@ def _encode(
     end = np.array([end_id], dtype=dtype).tobytes()
     for batch in batches:
         for first, texts in text_groups(batch):
-            ids = [x + end for x in encode(texts)]
+            ids = [encode(text) + end for text in texts]
             n = np.array([len(x) // width for x in ids], dtype=np.int64)
             starts = start + np.cumsum(n) - n
             start += int(n.sum())
