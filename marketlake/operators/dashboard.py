@@ -11,13 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.operators.joins import broadcast_if_small
 from marketlake.operators.ranking import exact_quantiles
 from marketlake.schemas import CURATED_KEYS
+from marketlake.session import materialize
 
-# Bound on distinct states (region codes, with their spelling variants) that is checked
-# before per-state statistics are broadcast back to the rows.
-STATE_BROADCAST_ROWS = 100_000
 
 
 def filter_curated(
@@ -124,7 +121,8 @@ def delivery_box_by_state(curated: DataFrame) -> DataFrame:
         (F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1"))).alias("__lo"),
         (F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1"))).alias("__hi"),
     )
-    fences = broadcast_if_small(fences, STATE_BROADCAST_ROWS)
+    # Saved, so the planner joins by the real size of this short table.
+    fences = materialize(fences, "box-fences")
     x = F.col("avg_delivery_days")
     joined = rows.select("customer_state", "avg_delivery_days").join(fences, "customer_state")
     # The lower whisker is the smallest value at or above the low fence, so a value lies

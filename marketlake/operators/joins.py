@@ -1,4 +1,4 @@
-"""Join helpers: null-safe left joins and broadcasts behind a size check."""
+"""Join helpers: null-safe left joins and a check that lets a join be skipped."""
 
 from __future__ import annotations
 
@@ -7,10 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be broadcast explicitly. Larger sides are joined by
-# a shuffle; adaptive execution may still broadcast them if their measured size is small.
-DEFAULT_BROADCAST_ROWS = 200_000
-
 
 def left_join_null_safe(left: DataFrame, right: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """Left outer join on same-named key columns where a null key matches a null key.
@@ -45,20 +41,6 @@ def left_join(
     return left.join(right, key, "left")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
-
-    The check gathers at most ``max_rows + 1`` rows once; when the bound holds, that copy is
-    what gets broadcast, so the frame (often an aggregate over a large input) is not
-    computed a second time for the join. Beyond the bound the frame is returned unchanged
-    and the planner joins it by shuffle.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return df
-    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
-
-
 def key_is_unique(df: DataFrame, key: str) -> bool:
     """True when ``key`` is never null and never repeated in ``df`` (one aggregate job).
 

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.functions.coerce import is_missing, null_missing
+from marketlake.session import materialize
 from marketlake.sources.tables import missing_columns_by_table
 
-# Largest number of repeated row hashes broadcast to pick out the rows to compare in full.
-CANDIDATE_HASHES = 1_000_000
 
 
 def _typed_columns(df: DataFrame) -> list[tuple[str, str]]:
@@ -73,7 +72,7 @@ def _full_row_duplicates(rows: DataFrame) -> DataFrame:
     return groups.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias("duplicates"))
 
 
-def duplicate_count(df: DataFrame, table_name: str, max_candidates: int = CANDIDATE_HASHES) -> DataFrame:
+def duplicate_count(df: DataFrame, table_name: str) -> DataFrame:
     """Rows equal in every column to an earlier row: per group of equal rows, size minus one.
 
     Exact, in two phases so that wide rows (free text) are not all shuffled:
@@ -83,9 +82,8 @@ def duplicate_count(df: DataFrame, table_name: str, max_candidates: int = CANDID
     2. Rows whose hash occurs more than once are candidates; only they are grouped on
        their full content, which decides exactly (a shared hash alone never counts).
 
-    The candidate hashes are broadcast after a size check; beyond the bound every row is
-    grouped on its full content in one phase. Either way a group of copies holding a third
-    of the table collapses map-side to one partial row per task.
+    The repeated hashes are saved, so the join can split the copies of one row among tasks;
+    a group of copies then collapses map-side to one partial row per task.
     """
     rows = normalised_rows(df)
     cols = [F.col(f"`{c}`") for c in rows.columns]
@@ -93,15 +91,9 @@ def duplicate_count(df: DataFrame, table_name: str, max_candidates: int = CANDID
     repeated = (
         keyed.groupBy("__h1", "__h2").count().where(F.col("count") > 1).select("__h1", "__h2")
     )
-    candidates = repeated.limit(max_candidates + 1).collect()
-    if len(candidates) > max_candidates:
-        result = _full_row_duplicates(rows)
-    elif not candidates:
-        result = rows.sparkSession.createDataFrame([(0,)], "duplicates bigint")
-    else:
-        hashes = F.broadcast(rows.sparkSession.createDataFrame(candidates, "__h1 bigint, __h2 int"))
-        suspects = keyed.join(hashes, ["__h1", "__h2"], "left_semi").drop("__h1", "__h2")
-        result = _full_row_duplicates(suspects)
+    repeated = materialize(repeated, "repeated-rows")
+    suspects = keyed.join(repeated, ["__h1", "__h2"], "left_semi").drop("__h1", "__h2")
+    result = _full_row_duplicates(suspects)
     return result.select(F.lit(table_name).alias("table_name"), "duplicates")
 
 

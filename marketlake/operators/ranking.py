@@ -11,9 +11,9 @@ task, and an unpartitioned window sends everything to a single task. Instead:
    otherwise place rows differently.
 3. Each partition's run of each group is summarised (row count and first row id), giving
    a table bounded by ``partitions + groups`` rows; running sums over it are the offsets.
-4. The run summary is gathered once (its row count is bounded and checked), offsets are
-   running sums over it, and they are broadcast back; a row's position is its run offset
-   plus its index inside the partition.
+4. Running sums over the summary are the offsets. They are saved as a short table, which the
+   planner joins back by its real size; a row's position is its run offset plus its index
+   inside the partition.
 """
 
 from __future__ import annotations
@@ -22,18 +22,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marketlake.operators.joins import left_join_null_safe
-from marketlake.session import reliable_checkpoint
+from marketlake.session import materialize, reliable_checkpoint
 
 _PART = "__part"
 _ROW = "__row_id"
 
-# Largest run summary (one row per partition and group run) gathered on the driver to
-# compute offsets; beyond it offsets are computed with windows and joined by shuffle.
-SUMMARY_ROWS = 200_000
-
 
 def ordered_positions(
     df: DataFrame,
@@ -59,20 +54,17 @@ def ordered_positions(
     runs = tagged.groupBy(_PART, *groups).agg(
         F.count(F.lit(1)).alias("__run_rows"), F.min(_ROW).alias("__first_row")
     )
-    offsets = _offsets_from_summary(runs, groups)
-    if offsets is None:
-        # More runs than the summary bound: compute offsets with windows and shuffle-join.
-        by_part = Window.partitionBy(*groups).orderBy(_PART) if groups else Window.orderBy(_PART)
-        before = by_part.rowsBetween(Window.unboundedPreceding, -1)
-        offsets = runs.select(
-            _PART,
-            *groups,
-            "__first_row",
-            F.coalesce(F.sum("__run_rows").over(before), F.lit(0)).alias("__offset"),
-            F.sum("__run_rows")
-            .over(Window.partitionBy(*groups) if groups else Window.partitionBy())
-            .alias("__group_rows"),
-        )
+    by_part = Window.partitionBy(*groups).orderBy(_PART)
+    offsets = runs.select(
+        _PART,
+        *groups,
+        "__first_row",
+        F.coalesce(
+            F.sum("__run_rows").over(by_part.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("__offset"),
+        F.sum("__run_rows").over(Window.partitionBy(*groups)).alias("__group_rows"),
+    )
+    offsets = materialize(offsets, "run-offsets")
     joined = left_join_null_safe(tagged, offsets, [_PART, *groups])
     result = joined.withColumn(
         position_col, (F.col("__offset") + F.col(_ROW) - F.col("__first_row")).cast("long")
@@ -82,36 +74,6 @@ def ordered_positions(
     return result.drop(_PART, _ROW, "__first_row", "__offset", "__group_rows")
 
 
-def _offsets_from_summary(runs: DataFrame, groups: list[str]) -> DataFrame | None:
-    """Per-run offsets computed from the collected run summary, marked for broadcast.
-
-    The summary has one row per (partition, group) run, at most ``partitions + groups``
-    rows; it is collected only when it holds at most :data:`SUMMARY_ROWS` rows, else None.
-    """
-    rows = runs.limit(SUMMARY_ROWS + 1).collect()
-    if len(rows) > SUMMARY_ROWS:
-        return None
-    spark = runs.sparkSession
-    totals: dict[tuple, int] = {}
-    for r in rows:
-        g = tuple(r[c] for c in groups)
-        totals[g] = totals.get(g, 0) + r["__run_rows"]
-    seen: dict[tuple, int] = {}
-    out = []
-    for r in sorted(rows, key=lambda r: r[_PART]):
-        g = tuple(r[c] for c in groups)
-        out.append((r[_PART], *g, r["__first_row"], seen.get(g, 0), totals[g]))
-        seen[g] = seen.get(g, 0) + r["__run_rows"]
-    fields = [T.StructField(_PART, T.IntegerType())]
-    fields += [runs.schema[c] for c in groups]
-    fields += [
-        T.StructField("__first_row", T.LongType()),
-        T.StructField("__offset", T.LongType()),
-        T.StructField("__group_rows", T.LongType()),
-    ]
-    return F.broadcast(spark.createDataFrame(out, T.StructType(fields)))
-
-
 def exact_quantiles(
     df: DataFrame,
     value_col: str,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.operators.enrich import curate
 from marketlake.schemas import CURATED_INPUTS
@@ -21,19 +22,14 @@ def curated_inputs(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]
 
 
 def source_fingerprint(spark: SparkSession, source_dir: str, names=CURATED_INPUTS) -> tuple:
-    """Size and modification time of every file of the named tables (metadata only)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = []
-    for name in names:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name))
-        files = path.getFileSystem(conf).listFiles(path, True)
-        entries = []
-        while files.hasNext():
-            f = files.next()
-            entries.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
-        out.append((name, tuple(sorted(entries))))
-    return tuple(out)
+    """Number, bytes and a hash of names, sizes and times of the named tables' files.
+
+    Spark lists the files and sums them up; their contents are not read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    files = files.load([table_path(source_dir, name) for name in names])
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return tuple(files.agg(F.count("*"), F.sum("length"), F.sum(each)).first())
 
 
 def curated_rows(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import cleaning
 from marketlake.operators.enrich import orders_enriched as enrich
-from marketlake.plans.common import curated_inputs, curated_rows, default_lake_dir
+from marketlake.plans.common import (
+    curated_inputs,
+    curated_rows,
+    default_lake_dir,
+    source_fingerprint,
+)
 from marketlake.sources import lake
-from marketlake.session import exclusive
+from marketlake.session import exclusive, path_exists
 from marketlake.sources.tables import read_table
 
 # Sample month selection of the month-slice reader: the first half of 2018.
@@ -62,20 +67,36 @@ def build_curated_lake(
         flat = lake.in_curated_order(spark.read.parquet(lake.curated_path(target)))
         lake.write_partitioned(flat, target)
         lake.write_catalog(lake.partition_catalog(spark, target), target)
-    return flat
+        _BUILT[target] = _build_key(spark, source_dir)
+    return lake.in_curated_order(rows)
 
 
-def load_curated_or_empty(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the lake for ``source_dir``, then read the curated table as consumers do."""
+# The application and sources that last built each lake of this process.
+_BUILT: dict[str, tuple] = {}
+
+
+def _build_key(spark: SparkSession, source_dir: str) -> tuple:
+    return spark.sparkContext.applicationId, source_fingerprint(spark, source_dir)
+
+
+def _built_lake(spark: SparkSession, source_dir: str) -> str:
+    """The lake of ``source_dir``, built only if it is absent or its sources changed."""
     target = default_lake_dir(spark, source_dir)
-    build_curated_lake(spark, source_dir, target)
+    current = _BUILT.get(target) == _build_key(spark, source_dir)
+    if not (current and path_exists(spark, lake.catalog_path(target))):
+        build_curated_lake(spark, source_dir, target)
+    return target
+
+
+def load_curated_or_empty(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Read the curated table as consumers do."""
+    target = _built_lake(spark, source_dir)
     return lake.load_curated_or_empty(spark, target)
 
 
 def partition_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the lake, then return its saved partition catalog."""
-    target = default_lake_dir(spark, source_dir)
-    build_curated_lake(spark, source_dir, target)
+    """The saved partition catalog of the lake."""
+    target = _built_lake(spark, source_dir)
     return lake.read_catalog(spark, target)
 
 
@@ -85,9 +106,8 @@ def curated_month_slice(
     year: int = SLICE_YEAR,
     months: tuple[int, ...] = SLICE_MONTHS,
 ) -> DataFrame:
-    """Build the lake, then read the selected months from their partitions only."""
-    target = default_lake_dir(spark, source_dir)
-    build_curated_lake(spark, source_dir, target)
+    """Read the selected months from their partitions only."""
+    target = _built_lake(spark, source_dir)
     return lake.read_months(spark, target, year, months)
 
 

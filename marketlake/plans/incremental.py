@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.coerce import timestamp_or_null
@@ -70,8 +70,16 @@ def months_curated(tables: Mapping[str, DataFrame], months: Sequence[tuple[int,
 
 
 def build_partitioned(tables: Mapping[str, DataFrame], lake_dir: str) -> str:
-    """A full build of the partitioned copy (replacing any earlier copy)."""
-    return lake.write_partitioned(curate(tables), lake_dir)
+    """A full build of the lake (replacing any earlier one)."""
+    path = lake.write_partitioned(curate(tables), lake_dir)
+    _publish(next(iter(tables.values())).sparkSession, lake_dir)
+    return path
+
+
+def _publish(spark: SparkSession, lake_dir: str) -> None:
+    """Bring the flat copy and the catalog in line with the partitions."""
+    lake.write_curated(lake.read_partitioned(spark, lake_dir), lake_dir)
+    lake.write_catalog(lake.partition_catalog(spark, lake_dir), lake_dir)
 
 
 def refresh_months(
@@ -79,9 +87,11 @@ def refresh_months(
 ) -> list[tuple[int, int]]:
     """Rewrite the month partitions touched by ``new_orders``; returns the months rewritten.
 
-    ``tables`` must already include ``new_orders`` among its order rows.
+    ``tables`` must already include ``new_orders`` among its order rows. The flat copy and the
+    catalog follow, so the whole lake equals a full build.
     """
     months = month_list(new_orders)
     if months:
         lake.replace_partitions(months_curated(tables, months), lake_dir)
+        _publish(new_orders.sparkSession, lake_dir)
     return months

@@ -57,7 +57,7 @@ def raw_csv_round_trip(
 ) -> DataFrame:
     """Land the review table as headed CSV (replacing any copy) and read it back by header."""
     reviews = read_table(spark, source_dir, "order_reviews")
-    target = f"{(raw_dir or default_raw_dir(spark, source_dir)).rstrip('/')}/order_reviews"
+    target = f"{(raw_dir or default_raw_dir(spark, source_dir)).rstrip('/')}-round-trip/order_reviews"
     write_csv(reviews, target)
     return read_csv(spark, target, columns=RAW_TABLES["order_reviews"], multi_line=True)
 

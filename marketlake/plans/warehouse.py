@@ -94,7 +94,11 @@ def load_warehouse(
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     for name, schema in WAREHOUSE_SCHEMAS.items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({_ddl(schema)}) USING parquet")
+        # With a location of its own, a table is found again by an application with a new catalog.
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({_ddl(schema)}) USING parquet "
+            f"LOCATION '{location.rstrip('/')}/{name}'"
+        )
     tables = wh.star_schema(curated)
 
     def replace(name: str) -> None:

@@ -82,7 +82,7 @@ def _landed(spark: SparkSession, state_dir: str, table: str, schema: T.StructTyp
     path = landed_path(state_dir, table)
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).select(*schema.names)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def _landed_orders_of_months(
@@ -139,9 +139,12 @@ def process_batch(
             with_month.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(target)
         else:
             rows.write.mode("overwrite").parquet(target)
-    # From here on the batch is read back from its landed files, never recomputed.
+    # From here on the batch is read back from its landed files, never recomputed. A table
+    # without rows in the batch may have no file there; its known schema makes it empty.
     this_batch = {
-        t: spark.read.parquet(f"{landed_path(state_dir, t)}/batch={batch_id}").select(*schemas[t].names)
+        t: spark.read.schema(schemas[t])
+        .parquet(f"{landed_path(state_dir, t)}/batch={batch_id}")
+        .select(*schemas[t].names)
         for t in STREAMED_TABLES
     }
     landed = {t: _landed(spark, state_dir, t, schemas[t]) for t in STREAMED_TABLES}

@@ -121,6 +121,4 @@ def test_duplicate_count_paths_agree_with_brute_force(spark):
         key = (a, b, None if c in (None, "NA") else c)
         seen[key] = seen.get(key, 0) + 1
     expected = sum(n - 1 for n in seen.values())
-    two_phase = profiling.duplicate_count(df, "t").collect()[0]["duplicates"]
-    one_phase = profiling.duplicate_count(df, "t", max_candidates=0).collect()[0]["duplicates"]
-    assert two_phase == one_phase == expected
+    assert profiling.duplicate_count(df, "t").collect()[0]["duplicates"] == expected

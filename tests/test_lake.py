@@ -71,7 +71,11 @@ def test_incremental_refresh_equals_full_build_and_leaves_other_months(spark, sm
     for part, files in before.items():
         if part not in touched:
             assert after[part] == files, part
-    assert_same_rows(lake.read_partitioned(spark, target), curate(tables).toPandas())
+    full = curate(tables).toPandas()
+    assert_same_rows(lake.read_partitioned(spark, target), full)
+    assert_same_rows(lake.load_curated_or_empty(spark, target), full)
+    listed = {(r.order_year, r.order_month) for r in lake.read_catalog(spark, target).collect()}
+    assert listed == set(zip(full.order_year, full.order_month))
     # A rerun of the refresh gives the same output.
     refresh_months({**tables, "shop_orders": load1.unionByName(load2)}, load2, target)
     assert_same_rows(lake.read_partitioned(spark, target), curate(tables).toPandas())

@@ -56,3 +56,18 @@ def test_replayed_batch_is_not_double_counted(spark, scratch_dir):
     cs.process_batch(batch, 0, **kwargs)
     cs.process_batch(batch, 0, **kwargs)
     assert_same_rows(cs.streamed_curated(spark, f"{scratch_dir}/lake"), curate(tables).toPandas())
+
+
+def test_batches_without_order_rows_wait_for_their_orders(spark, scratch_dir):
+    tables = hand_tables(spark)
+    src = {t: f"{scratch_dir}/src/{t}" for t in STREAMED_TABLES}
+    lookups = {t: df for t, df in tables.items() if t not in STREAMED_TABLES and t != "geolocation"}
+    for t in STREAMED_TABLES:
+        _deliver(tables[t].limit(0), src[t], "b0")
+    lake_dir, state_dir = f"{scratch_dir}/lake", f"{scratch_dir}/state"
+    # Lines first, then payments and reviews, then the orders, each after a restart.
+    for arriving in (["order_items"], ["order_payments", "order_reviews"], ["shop_orders"]):
+        for t in arriving:
+            _deliver(tables[t], src[t], "b1")
+        cs.run_curated_stream(spark, src, lookups, lake_dir, state_dir)
+    assert_same_rows(cs.streamed_curated(spark, lake_dir), curate(tables).toPandas())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from marketlake.operators import warehouse as wh
 from marketlake.plans.common import curated_rows
 from marketlake.plans.warehouse import (
+    load_warehouse,
     CHECK_PRIMARY_KEYS_SQL,
     REPEAT_CUSTOMERS_SQL,
     TOP_SELLERS_BY_REVENUE_SQL,
@@ -70,3 +71,12 @@ def test_seller_delivery_ranking_matches_sql(spark, small_dir):
     assert_same_rows(ranked, duck_rows(SELLER_DELIVERY_RANKING_SQL, small_dir))
     ranks = sorted(r["rank"] for r in ranked.collect())
     assert ranks == list(range(1, len(ranks) + 1))
+
+
+def test_load_finds_the_tables_of_an_earlier_application(spark, small_dir, scratch_dir):
+    rows = curated_rows(spark, small_dir)
+    first = sorted(map(tuple, load_warehouse(spark, rows, "kept_warehouse", scratch_dir).collect()))
+    # A new application starts with an empty catalog over the same files.
+    for table in spark.catalog.listTables("kept_warehouse"):
+        spark.sql(f"DROP TABLE kept_warehouse.{table.name}")
+    assert sorted(map(tuple, load_warehouse(spark, rows, "kept_warehouse", scratch_dir).collect())) == first
