@@ -83,16 +83,16 @@ def benchmark_overlap(
         "doc_id",
         "version",
         count_words(F.col("plain")).alias("n_words"),
-        F.posexplode(_surroundings(F.col("plain"), run, length - run)).alias("number", "around"),
+        F.posexplode_outer(_surroundings(F.col("plain"), run, length - run)).alias("number", "around"),
     )
     # Run number 0 always stays, to keep documents that have no hit.
     own_run = F.substring_index(F.substring_index("around", " ", length), " ", -run)
     near = (
         scanned.withColumn("run", own_run)
         .join(F.broadcast(runs.withColumn("found", F.lit(True))), "run", "left")
-        .where("found or number = 0")
+        .where("found or coalesce(number, 0) = 0")
     )
-    entries = F.flatten(F.array(*(windows(F.col("around"), k) for k in sorted(lengths))))
+    entries = F.flatten(F.array(*(windows(F.col("around"), k) for k in sorted(lengths or [length]))))
     before = F.col("number") * run - (length - run)
     hits = (
         near.withColumn("at", F.explode_outer(F.when(F.col("found"), entries)))
