@@ -197,7 +197,8 @@ def extract_text(pages: DataFrame, sample_pages: int = 6) -> DataFrame:
     drawn = F.xxhash64("page_id")
     ids = pages.where("host <> '' and page_id is not null").select("host", drawn.alias("drawn"))
     ids = ids.groupBy("host", F.pmod("drawn", F.lit(sample_pages)).alias("class"))
-    chosen = ids.agg(F.min("drawn").alias("drawn")).select("host", "drawn")
+    # Saved, so that the planner knows how few these are and doesn't shuffle the pages.
+    chosen = materialize(ids.agg(F.min("drawn").alias("drawn")).select("host", "drawn"), "drawn-pages")
     sample = pages.select("host", "html", drawn.alias("drawn")).join(chosen, ["host", "drawn"])
     sample = sample.select("host", "html").distinct()  # a repeated row is one page
     templates = sample.groupBy("host").applyInArrow(_induce, "host string, template array<string>")
