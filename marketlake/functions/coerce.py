@@ -74,22 +74,30 @@ def null_missing(c: str | Column, data_type: str) -> Column:
     return F.when(~is_missing(c, data_type), _col(c))
 
 
+def number_or_null(c: str | Column) -> Column:
+    """Text to double by the number rule; null, malformed, NaN and infinite give null."""
+    text = trim_space(c)
+    value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+
+
 def number_or_zero(c: str | Column) -> Column:
-    """Text to double by the number rule; null, malformed, NaN and infinite give 0.0.
+    """Text to double by the number rule, with 0.0 for anything else.
 
     ``' 49.9 '`` is 49.9 and ``'1e3'`` is 1000, while ``'12,50'``, ``'R$ 39.90'``,
     ``'NaN'``, ``'n/a'`` and the empty string are 0.
     """
-    text = trim_space(c)
-    value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
-    finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
-    return F.when(finite, value).otherwise(F.lit(0.0))
+    return F.coalesce(number_or_null(c), F.lit(0.0))
 
 
-def whole_number_or_zero(c: str | Column) -> Column:
+def whole_number_or_null(c: str | Column) -> Column:
     """Text to bigint: the number rule, then truncation toward zero (``'01310'`` is 1310)."""
-    value = number_or_zero(c)
-    return F.coalesce(value.try_cast("long"), F.lit(0).cast("long"))
+    return number_or_null(c).try_cast("long")
+
+
+def whole_number_or_zero(c: str | Column) -> Column:
+    """Text to bigint as :func:`whole_number_or_null` reads it, with 0 for anything else."""
+    return F.coalesce(whole_number_or_null(c), F.lit(0).cast("long"))
 
 
 def timestamp_or_null(c: str | Column) -> Column:

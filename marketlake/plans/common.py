@@ -32,13 +32,29 @@ def source_fingerprint(spark: SparkSession, source_dir: str, names=CURATED_INPUT
     return tuple(files.agg(F.count("*"), F.sum("length"), F.sum(each)).first())
 
 
+def source_files(spark: SparkSession, source_dir: str, names=CURATED_INPUTS) -> DataFrame:
+    """Table, name, size and time of change of every file of the named tables."""
+    found = None
+    for name in names:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        files = files.load(table_path(source_dir, name)).select(
+            F.lit(name).alias("table_name"),
+            F.element_at(F.split("path", "/"), -1).alias("file_name"),
+            F.col("length").alias("size_bytes"),
+            F.col("modificationTime").alias("modified_at"),
+        )
+        found = files if found is None else found.unionByName(files)
+    return found
+
+
 def curated_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The curated table of ``source_dir``, computed once per application and reused.
 
     Every report, chart and model job consumes the same curated table, so it is computed
     from the raw tables once and saved as a Parquet table in the shared checkpoint folder;
-    later jobs read that copy (pruning columns and pushing filters into its scan). The copy is reused only while the source files are
-    unchanged (same names, sizes and modification times); otherwise it is rebuilt.
+    later jobs read that copy (pruning columns and pushing filters into its scan). The copy
+    is reused only while the source files are unchanged (same names, sizes and modification
+    times); otherwise it is rebuilt.
     """
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
     fingerprint = source_fingerprint(spark, source_dir)

@@ -10,10 +10,11 @@ from marketlake.plans.common import (
     curated_inputs,
     curated_rows,
     default_lake_dir,
+    source_files,
     source_fingerprint,
 )
 from marketlake.sources import lake
-from marketlake.session import exclusive, path_exists
+from marketlake.session import exclusive, materialize, path_exists
 from marketlake.sources.tables import read_table
 
 # Sample month selection of the month-slice reader: the first half of 2018.
@@ -61,8 +62,10 @@ def build_curated_lake(
     and the partitioned copy and catalog are made from that copy.
     """
     target = lake_dir or default_lake_dir(spark, source_dir)
+    files = materialize(source_files(spark, source_dir), "source-files")
     rows = curated_rows(spark, source_dir)
     with exclusive(target):
+        lake.write_source_files(files, target)
         lake.write_curated(rows, target)
         flat = lake.in_curated_order(spark.read.parquet(lake.curated_path(target)))
         lake.write_partitioned(flat, target)
@@ -100,6 +103,21 @@ def partition_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake.read_catalog(spark, target)
 
 
+def curated_source_fingerprint(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """The files that the stored curated table was built from, as they were then.
+
+    A consumer who finds one of them added, gone or different knows that the lake is stale. The
+    lake is built only if there is none.
+    """
+    target = lake_dir or default_lake_dir(spark, source_dir)
+    if not path_exists(spark, lake.source_files_path(target)):
+        build_curated_lake(spark, source_dir, target)
+    # Saved, so that a later rebuild doesn't change these rows.
+    return materialize(spark.read.parquet(lake.source_files_path(target)), "built-from")
+
+
 def curated_month_slice(
     spark: SparkSession,
     source_dir: str,
@@ -121,17 +139,21 @@ def _trimmed(col: str) -> str:
     return f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
 
 
-def _time_sql(col: str) -> str:
+def time_sql(col: str) -> str:
     t = _trimmed(col)
     pattern = "[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?"
     return f"CASE WHEN regexp_full_match({t}, '{pattern}') THEN TRY_CAST({t} AS TIMESTAMP) END"
 
 
-def _number_sql(col: str) -> str:
+def number_sql(col: str) -> str:
     t = _trimmed(col)
     pattern = "[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?"
     v = f"CASE WHEN regexp_full_match({t}, '{pattern}') THEN TRY_CAST({t} AS DOUBLE) END"
-    return f"coalesce(CASE WHEN isfinite({v}) THEN {v} END, 0.0)"
+    return f"CASE WHEN isfinite({v}) THEN {v} END"
+
+
+def _number_or_zero_sql(col: str) -> str:
+    return f"coalesce({number_sql(col)}, 0.0)"
 
 
 _ORDER_TIMES = (
@@ -145,32 +167,32 @@ _ORDER_TIMES = (
 CLEAN_TABLES_SQL_CTES = f"""
 clean_shop_orders AS (
   SELECT order_id, customer_id, order_status,
-    {", ".join(f"{_time_sql(c)} AS {c}" for c in _ORDER_TIMES)}
+    {", ".join(f"{time_sql(c)} AS {c}" for c in _ORDER_TIMES)}
   FROM shop_orders
 ),
 clean_customers AS (
   SELECT customer_id, customer_unique_id,
-    CAST(coalesce(TRY_CAST(trunc({_number_sql('customer_zip_code_prefix')}) AS BIGINT), 0) AS BIGINT)
+    CAST(coalesce(TRY_CAST(trunc({_number_or_zero_sql('customer_zip_code_prefix')}) AS BIGINT), 0) AS BIGINT)
       AS customer_zip_code_prefix,
     customer_city, customer_state
   FROM customers
 ),
 clean_order_items AS (
   SELECT order_id, CAST(order_item_id AS BIGINT) AS order_item_id, product_id, seller_id,
-    shipping_limit_date, {_number_sql('price')} AS price, {_number_sql('freight_value')} AS freight_value
+    shipping_limit_date, {_number_or_zero_sql('price')} AS price, {_number_or_zero_sql('freight_value')} AS freight_value
   FROM order_items
 ),
 clean_order_payments AS (
   SELECT order_id, CAST(payment_sequential AS BIGINT) AS payment_sequential, payment_type,
     CAST(payment_installments AS BIGINT) AS payment_installments,
-    {_number_sql('payment_value')} AS payment_value
+    {_number_or_zero_sql('payment_value')} AS payment_value
   FROM order_payments
 ),
 clean_order_reviews AS (
-  SELECT review_id, order_id, {_number_sql('review_score')} AS review_score,
+  SELECT review_id, order_id, {_number_or_zero_sql('review_score')} AS review_score,
     review_comment_title, review_comment_message,
-    {_time_sql('review_creation_date')} AS review_creation_date,
-    {_time_sql('review_answer_timestamp')} AS review_answer_timestamp
+    {time_sql('review_creation_date')} AS review_creation_date,
+    {time_sql('review_answer_timestamp')} AS review_answer_timestamp
   FROM order_reviews
 )"""
 

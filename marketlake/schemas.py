@@ -92,7 +92,7 @@ NON_NULL_COLUMNS: dict[str, tuple[str, ...]] = {
     ),
 }
 
-# The eight tables the curated build reads (geolocation is profiled and landed only).
+# The eight tables the curated build reads.
 CURATED_INPUTS: tuple[str, ...] = (
     "shop_orders",
     "customers",

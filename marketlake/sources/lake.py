@@ -5,6 +5,7 @@ Layout under one lake folder (any Hadoop-compatible URI):
 * ``curated/``: the curated table, replaced on each full build.
 * ``processed/order_year=Y/order_month=M/``: the same rows partitioned by month, replaced
   as a whole on a full build, or month by month on an incremental refresh.
+* ``sources/``: the files that the curated table was built from, one row each.
 * ``catalog/``: a JSON document ``{"partitions": [{order_year, order_month, path}, ...]}``.
 
 Writes use Spark's overwrite mode: a failed run can leave a partial ``_temporary`` folder,
@@ -34,6 +35,10 @@ def catalog_path(lake_dir: str) -> str:
     return f"{lake_dir.rstrip('/')}/catalog"
 
 
+def source_files_path(lake_dir: str) -> str:
+    return f"{lake_dir.rstrip('/')}/sources"
+
+
 def partition_location(processed: str, year_col: str = "order_year", month_col: str = "order_month"):
     """Column expression for the folder of a row's (year, month) partition."""
     return F.format_string(
@@ -53,6 +58,11 @@ def write_curated(curated: DataFrame, lake_dir: str) -> str:
     return path
 
 
+def write_source_files(files: DataFrame, lake_dir: str) -> None:
+    """Replace the list of files that the curated table was built from."""
+    files.coalesce(1).write.mode("overwrite").parquet(source_files_path(lake_dir))
+
+
 def layout_for_partitions(curated: DataFrame) -> DataFrame:
     """Group rows by month before a partitioned write, splitting oversized months.
 

@@ -18,6 +18,7 @@ ALL_TABLES = (
     "sellers",
     "category_translation",
     "geolocation",
+    "order_arrivals",
 )
 
 
