@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from codecs import charmap_decode
 
 import numpy as np
 
@@ -20,15 +21,16 @@ _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _MARKS = ".,;:!?*#$%&|"
 
 
-def _byte_characters() -> dict[int, int]:
-    """The characters by which byte-level vocabularies write bytes, keyed by byte.
+def _byte_characters() -> str:
+    """The characters by which byte-level vocabularies write the bytes 0 to 255.
 
     Visible Latin-1 characters stand for themselves, the other bytes, in ascending order, for
     the characters from 256 on.
     """
     visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = [b for b in range(256) if b not in visible]
-    return {b: 256 + k for k, b in enumerate(others)}
+    written = {b: 256 + k for k, b in enumerate(others)}
+    return "".join(chr(written.get(b, b)) for b in range(256))
 
 
 class _Spaced(Exception):
@@ -47,8 +49,13 @@ class _Words(dict):
         self.tokenizer, self.model, self.number = tokenizer, tokenizer.model, number
         self.space, self.most, self.older = space, most, {}
         self.characters = _byte_characters()
+        self.before = self.written(space)
+        self.new_line = self.whole("\n")
         self.starts = self if starts is None else starts  # words without a space before them
 
+    def written(self, text: str) -> str:
+        return charmap_decode(text.encode(), "strict", self.characters)[0]
+
     def age(self) -> None:
         if len(self) > self.most:
             self.older = dict(self)
@@ -63,16 +70,16 @@ class _Words(dict):
 
     def _learn(self, word: str) -> bytes:
         if word.isalpha():  # one piece, which the model takes as it is
-            raw = (self.space + word).encode().decode("latin-1").translate(self.characters)
+            raw = self.before + (word if word.isascii() else self.written(word))
             return array(self.number, [x.id for x in self.model.tokenize(raw)]).tobytes()
         if not word or word[0].isspace() or word[-1].isspace():
             raise _Spaced
         stem = word.rstrip(_MARKS)
         if stem != word and stem.isalpha():
             return self[stem] + self.starts[word[len(stem) :]]
-        line, new_line, rest = word.partition("\n")
-        if new_line and not line[-1].isspace() and not rest[0].isspace():
-            return self[line] + self.whole(new_line) + self.starts[rest]
+        line, found, rest = word.partition("\n")
+        if found and not line[-1].isspace() and not rest[0].isspace():
+            return self[line] + self.new_line + self.starts[rest]
         return self.whole(self.space + word)
 
     def whole(self, text: str) -> bytes:
