@@ -11,8 +11,8 @@ from marketlake.operators.orders import late_arrivals, rejected_values, retentio
 from marketlake.operators.places import postal_places
 from marketlake.plans import curated, orders
 from marketlake.schemas import CURATED_INPUTS
-from tests.support import assert_same_rows, duck_rows
-from tests.tables import frame, hand_tables
+from support import assert_same_rows, duck_rows
+from tables import frame, hand_tables
 
 JOBS = [
     "quarantine_rejected_values",

@@ -80,3 +80,20 @@ def test_load_finds_the_tables_of_an_earlier_application(spark, small_dir, scrat
     for table in spark.catalog.listTables("kept_warehouse"):
         spark.sql(f"DROP TABLE kept_warehouse.{table.name}")
     assert sorted(map(tuple, load_warehouse(spark, rows, "kept_warehouse", scratch_dir).collect())) == first
+
+
+def test_absent_fact_columns_fall_back_by_column(spark):
+    rows = spark.createDataFrame(
+        [("s1", None, 7.0, 3.0), ("s2", 5.0, 8.0, None)],
+        "seller_id string, total_order_value double, monthly_revenue double, avg_delivery_days double",
+    )
+    found = {r.seller_id: r for r in wh.conform_fact_columns(rows).collect()}
+    # A null in a column that is there is 0; only an absent column falls back to the next.
+    assert [found[s].total_order_value for s in ("s1", "s2")] == [0.0, 5.0]
+    assert [found[s].customer_lifetime_value for s in ("s1", "s2")] == [7.0, 8.0]
+    assert [found[s].delivery_days for s in ("s1", "s2")] == [3.0, 0.0]
+    assert all(r.customer_id is None and r.review_score_avg == 0.0 for r in found.values())
+    assert all((r.order_year, r.order_month) == (0, 0) for r in found.values())
+    assert "order_id" not in wh.conform_fact_columns(rows).columns
+    kept = wh.conform_fact_columns(rows.withColumn("order_id", F.lit("kept")))
+    assert {r.order_id for r in kept.collect()} == {"kept"}
