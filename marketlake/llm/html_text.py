@@ -1,10 +1,10 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a template. A few pages of each host are parsed to trees and aligned by
-simple tree matching, the largest mapping between two trees that keeps parents and order.
-Nodes with the same text in all of them belong to the template; slots whose text varies hold
-what differs from page to page. Slots in menus, adverts, comments and the like, known by their
-elements and classes, vary as well but are no content. What remains is the page's text.
+Pages of one host share a template. All pages are parsed to blocks, and texts are aligned by their
+place, the path of elements that leads to them. A text that nearly all different pages of a host
+have in the same place belongs to its template; slots whose text varies hold what differs from
+page to page. Slots in menus, adverts, comments and the like, known by their elements and
+classes, vary as well but are no content. What remains is the page's text.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -49,18 +49,15 @@ _DEPTH = 200  # deeper nodes are siblings
 
 @dataclass
 class Node:
-    """A block element with the text that lies directly in it, in one or more pieces."""
+    """A block element."""
 
     tag: str
     outside: bool
-    texts: list[str] = field(default_factory=list)
-    children: list[Node] = field(default_factory=list)
 
 
-def parse(page: str) -> tuple[Node, list[tuple[Node, str, str]]]:
-    """The page's tree of blocks, and all its pieces of text: node, path and text, in order."""
-    root = Node("", False)
-    stack = [(root, "")]
+def parse(page: str) -> list[tuple[Node, str, str]]:
+    """All pieces of text of a page in order: the block that holds it, its path and the text."""
+    stack = [(Node("", False), "")]
     pieces: list[tuple[Node, str, str]] = []
     open_text: list[str] = []
 
@@ -70,7 +67,6 @@ def parse(page: str) -> tuple[Node, list[tuple[Node, str, str]]]:
         text = " ".join((html.unescape(text) if "&" in text else text).split())
         if text:
             node, path = stack[-1]
-            node.texts.append(text)
             pieces.append((node, path, text))
 
     for closing, tag, attributes, text in _TOKEN.findall(page):
@@ -102,71 +98,62 @@ def parse(page: str) -> tuple[Node, list[tuple[Node, str, str]]]:
             stack.pop()
         above, path = stack[-1]
         node = Node(tag, outside or above.outside)
-        above.children.append(node)
         if len(stack) < _DEPTH:
             stack.append((node, f"{path}/{tag}"))
     flush()
-    return root, pieces
-
-
-def matched_nodes(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching of two trees with equal root tags: its size and its pairs of nodes."""
-    size = [[0] * (len(b.children) + 1) for _ in range(len(a.children) + 1)]
-    pairs: dict[tuple[int, int], list[tuple[Node, Node]]] = {}
-    for i, x in enumerate(a.children):
-        for j, y in enumerate(b.children):
-            own = 0
-            if x.tag == y.tag:
-                own, pairs[i, j] = matched_nodes(x, y)
-            size[i + 1][j + 1] = max(size[i][j + 1], size[i + 1][j], size[i][j] + own)
-    found, i, j = [(a, b)], len(a.children), len(b.children)
-    while i and j:
-        if size[i][j] == size[i - 1][j]:
-            i -= 1
-        elif size[i][j] == size[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            found += pairs[i, j]
-    # Nodes with equal text count double, so that constant nodes find each other.
-    return size[-1][-1] + 1 + (a.texts == b.texts and bool(a.texts)), found
-
-
-def template_texts(pages: list[str], least: int = 3) -> list[str]:
-    """Path and text of the nodes that are constant over all pages, tab-separated.
-
-    Pages with equal text are one page; from fewer than ``least`` nothing can be told.
-    """
-    parsed = {}
-    for page in pages:
-        tree, pieces = parse(page)
-        parsed.setdefault(tuple(text for _, _, text in pieces), (tree, pieces))
-    if len(parsed) < least:
-        return []
-    (first, pieces), *others = parsed.values()
-    constant = {id(node) for node, _, _ in pieces}
-    for other, _ in others:
-        same = matched_nodes(first, other)[1]
-        constant &= {id(a) for a, b in same if a.texts == b.texts}
-    return sorted({f"{path}\t{text}" for node, path, text in pieces if id(node) in constant})
-
-
-def main_text(page: str, template: set[str]) -> str:
+    return pieces
+
+
+def text_key(path: str, text: str) -> int:
+    """A signed 64-bit number for a text at its place in the page."""
+    return _signed_hash(f"{path}\t{text}")
+
+
+def _signed_hash(text: str) -> int:
+    from xxhash import xxh64_intdigest
+
+    found = xxh64_intdigest(text.encode("utf-8", "surrogatepass"))
+    return found - (found >> 63 << 64)
+
+
+def main_text(page: str, template: set[int]) -> str:
     """The page's content: one line for each block outside the template."""
-    _, pieces = parse(page)
+    pieces = parse(page)
     inside = [x for x in pieces if "/article" in x[1] or "/main" in x[1]]
     return "\n".join(
         text
         for node, path, text in inside or pieces
-        if not node.outside and f"{path}\t{text}" not in template
+        if not node.outside and not (template and text_key(path, text) in template)
     )
 
 
-def _induce(pages: pa.Table) -> pa.Table:
-    texts = template_texts(pages["html"].to_pylist())
-    return pa.table(
-        {"host": pages["host"].slice(0, 1), "template": pa.array([texts], pa.list_(pa.string()))}
-    )
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        contents, keys = [], []
+        for page in batch.column("html"):
+            pieces = [(path, text) for node, path, text in parse(page.as_py()) if not node.outside]
+            contents.append(_signed_hash("\n".join(text for _, text in pieces)))
+            keys.append(list({text_key(path, text) for path, text in pieces}))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("host"), pa.array(contents, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
+            ["host", "content", "keys"],
+        )
+
+
+def host_templates(pages: DataFrame, least: int = 3, share: float = 0.9) -> DataFrame:
+    """``host`` and ``template``, the keys of the texts that nearly all its pages have in one place.
+
+    Counts all rows of ``pages`` (``host``, ``html``). Pages that differ only in menus, adverts and the
+    like are one page. From fewer than ``least`` different pages nothing can be told.
+    """
+    keyed = pages.mapInArrow(_keys, "host string, content long, keys array<long>")
+    # A null key stands for the page itself.
+    keyed = keyed.select("host", "content", F.explode(F.concat("keys", F.array(F.lit(None)))).alias("key"))
+    counts = materialize(keyed.distinct().groupBy("host", "key").count(), "page-text-counts")
+    sizes = counts.where("key is null").select("host", F.col("count").alias("pages"))
+    common = counts.where("key is not null").join(sizes.where(F.col("pages") >= least), "host")
+    common = common.where(F.col("count") >= share * F.col("pages"))
+    return common.groupBy("host").agg(F.collect_list("key").alias("template"))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,12 +168,11 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def extract_text(pages: DataFrame, sample_pages: int = 6) -> DataFrame:
+def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and main ``text`` of every row of ``pages``.
 
-    A host's template is induced from at most ``sample_pages`` of its pages, spread by a hash of
-    ``page_id``, and applied to all of them. Pages without a host or an id take no part in that. A null or empty page has an empty text. Repeated rows give a row each. No
-    rows give no rows.
+    A host's template is induced from all its pages. Pages without a host take no part in that. A
+    null or empty page has an empty text. Repeated rows give a row each. No rows give no rows.
     """
     pages = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
@@ -194,14 +180,7 @@ def extract_text(pages: DataFrame, sample_pages: int = 6) -> DataFrame:
         F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"),
         F.lower(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)).alias("host"),
     )
-    drawn = F.xxhash64("page_id")
-    ids = pages.where("host <> '' and page_id is not null").select("host", drawn.alias("drawn"))
-    ids = ids.groupBy("host", F.pmod("drawn", F.lit(sample_pages)).alias("class"))
-    # Saved, so that the planner knows how few these are and doesn't shuffle the pages.
-    chosen = materialize(ids.agg(F.min("drawn").alias("drawn")).select("host", "drawn"), "drawn-pages")
-    sample = pages.select("host", "html", drawn.alias("drawn")).join(chosen, ["host", "drawn"])
-    sample = sample.select("host", "html").distinct()  # a repeated row is one page
-    templates = sample.groupBy("host").applyInArrow(_induce, "host string, template array<string>")
+    templates = host_templates(pages.where("host <> ''").select("host", "html"))
     return (
         pages.join(materialize(templates, "page-templates"), "host", "left")
         .select("page_id", "url", "html", "template")

@@ -75,6 +75,21 @@ def test_page_text_is_the_article(spark):
     assert (text[7], text[8], text[None]) == ("", "plain\ntext", "<")
 
 
+def test_templates_come_from_all_different_pages(spark):
+    # Made-up pages: 40 copies of one story with other menus and adverts, and 9 other stories.
+    page = "<nav>Menu {0}</nav><div class=ad>Buy {0}</div><div><p>{1}</p><p>{2}</p></div><p>Printed here</p>"
+    texts = [page.format(k, "Copied story", "Its end") for k in range(40)]
+    texts += [page.format(k, f"Story {k}", f"End {k}") for k in range(9)]
+    rows = [(k, f"http://a.example/{k}", text) for k, text in enumerate(texts)]
+    # Hosts of three pages have a template too.
+    rows += [(100 + k, f"http://h{k // 3}.example/{k}", page.format(k, f"Story {k}", "x" * k)) for k in range(60)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    text = {r.page_id: r.text for r in html_text.extract_text(pages).collect()}
+    assert {text[k] for k in range(40)} == {"Copied story\nIts end"}
+    assert text[41] == "Story 1\nEnd 1"
+    assert all(text[100 + k] == f"Story {k}\n{'x' * k}".strip() for k in range(60))
+
+
 def test_lines_of_many_sites_go(spark, odd_docs):
     rows = [(k, f"own {k}\n All rights reserved. \n\nof nine" if k < 9 else f"own {k}\nAll rights reserved.", f"s{k}") for k in range(12)]
     docs = spark.createDataFrame([*rows, (20, None, None), (21, "All rights reserved.", None)], "doc_id long, text string, source string")
