@@ -118,11 +118,9 @@ def _signed_hash(text: str) -> int:
 
 def main_text(page: str, template: set[int]) -> str:
     """The page's content: one line for each block outside the template."""
-    pieces = parse(page)
-    inside = [x for x in pieces if "/article" in x[1] or "/main" in x[1]]
     return "\n".join(
         text
-        for node, path, text in inside or pieces
+        for node, path, text in parse(page)
         if not node.outside and not (template and text_key(path, text) in template)
     )
 

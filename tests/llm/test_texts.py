@@ -90,6 +90,12 @@ def test_templates_come_from_all_different_pages(spark):
     assert all(text[100 + k] == f"Story {k}\n{'x' * k}".strip() for k in range(60))
 
 
+def test_a_story_outside_article_elements_stays():
+    # A made-up page whose comments are articles.
+    page = "<main></main><div><h1>Title</h1><p>The story.</p></div><div id=comments><article>Nice!</article></div>"
+    assert html_text.main_text(page, set()) == "Title\nThe story."
+
+
 def test_lines_of_many_sites_go(spark, odd_docs):
     rows = [(k, f"own {k}\n All rights reserved. \n\nof nine" if k < 9 else f"own {k}\nAll rights reserved.", f"s{k}") for k in range(12)]
     docs = spark.createDataFrame([*rows, (20, None, None), (21, "All rights reserved.", None)], "doc_id long, text string, source string")
