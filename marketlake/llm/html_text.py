@@ -31,15 +31,25 @@ _INLINE = set(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
-_VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_OUTSIDE = set("aside button dialog fieldset footer form head header menu nav".split())
-_OUTSIDE_NAMES = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a-z])(?:ad|ads|advert|advertisement|banner|breadcrumbs?"""
-    r"|comments?|complementary|consent|contentinfo|cookies?|footer|header|masthead|menu|nav|navbar"
-    r"|navigation|newsletter|notices?|popup|promo|related|replies|share|sharing|sidebar|social|sponsored"
-    r"|subscribe|widget)(?![a-z])",
-    re.IGNORECASE,
+# A head holds no text and may lack its end tag, so its tags count as void.
+_VOID = set("area base br col embed head hr img input link meta source track wbr".split())
+_OUTSIDE = set("aside button dialog footer header menu nav".split())
+# These and the names below can also mark a wrapper around the whole page.
+_OUTSIDE_UNLESS_LARGE = {"fieldset", "form"}
+_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_OUTSIDE_WORDS = set(
+    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent "
+    "contentinfo cookie cookies footer header masthead menu nav navbar navigation newsletter notice "
+    "notices popup promo related replies share sharing sidebar social sponsored subscribe widget".split()
 )
+# Words that may stand beside these in one name, as in "site-header" or "comments-list".
+_PLACE_WORDS = set(
+    "area bar block bottom box button buttons container global google icons inner item items left link "
+    "links list main outer page panel posts primary right secondary section site slot sub text top "
+    "unit widgets wrap wrapper x".split()
+)
+_CONTENT = {"article", "body", "html", "main"}  # never outside themselves
+_LONG = 200  # characters; a shorter text without blocks of its own is no story
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display:\s*none", re.IGNORECASE)
 # An open element of the first kind ends where one of the second starts.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}}
@@ -47,27 +57,54 @@ _ENDS |= {"th": _ENDS["td"], "option": {"option"}}
 _DEPTH = 200  # deeper nodes are siblings
 
 
+@dataclass
+class Named:
+    """An element that looks like a menu, an advert or the like by its name, and what it holds."""
+
+    length: int = 0
+    pieces: int = 0
+
+
 @dataclass
 class Node:
-    """A block element."""
+    """A block element; ``named`` are those around it, itself included."""
 
     tag: str
-    outside: bool
+    outside: bool = False
+    named: tuple[Named, ...] = ()
+
 
+def outside_name(attributes: str) -> bool:
+    """Whether a class, id or role is, as a whole, a name for something outside the content."""
+    for found in _NAMES.findall(attributes):
+        for name in "".join(found).lower().split():
+            words = set(re.findall(r"[^\W\d_]+", name))
+            if words & _OUTSIDE_WORDS and words <= _OUTSIDE_WORDS | _PLACE_WORDS:
+                return True
+    return False
 
-def parse(page: str) -> list[tuple[Node, str, str]]:
-    """All pieces of text of a page in order: the block that holds it, its path and the text."""
-    stack = [(Node("", False), "")]
+
+def parse(page: str) -> list[tuple[str, str]]:
+    """Path and text of all pieces of a page, in order, without menus, adverts and the like.
+
+    A name alone doesn't exclude an element that holds most of the text.
+    """
+    stack = [(Node(""), "")]
     pieces: list[tuple[Node, str, str]] = []
     open_text: list[str] = []
 
     def flush() -> None:
         text = "".join(open_text)
         open_text.clear()
+        node, path = stack[-1]
+        if node.outside:
+            return
         text = " ".join((html.unescape(text) if "&" in text else text).split())
         if text:
-            node, path = stack[-1]
             pieces.append((node, path, text))
+            for named in node.named:
+                named.length += len(text)
+                named.pieces += 1
 
     for closing, tag, attributes, text in _TOKEN.findall(page):
         if text:
@@ -76,12 +113,14 @@ def parse(page: str) -> list[tuple[Node, str, str]]:
         if not tag:
             continue
         tag = tag.lower()
-        outside = not closing and (
-            tag in _OUTSIDE
-            or ("=" in attributes and bool(_OUTSIDE_NAMES.search(attributes)))
-            or (("hidden" in attributes or "none" in attributes) and bool(_HIDDEN.search(attributes)))
-        )
-        if tag in _INLINE and not outside and not any(node.tag == tag for node, _ in stack[-2:]):
+        outside = named = False
+        if not closing and tag not in _CONTENT:
+            outside = tag in _OUTSIDE or (
+                ("hidden" in attributes or "none" in attributes) and bool(_HIDDEN.search(attributes))
+            )
+            named = tag in _OUTSIDE_UNLESS_LARGE or ("=" in attributes and outside_name(attributes))
+        marked = outside or named
+        if tag in _INLINE and not marked and not any(node.tag == tag for node, _ in stack[-2:]):
             if tag == "br":
                 open_text.append(" ")
             continue
@@ -97,11 +136,16 @@ def parse(page: str) -> list[tuple[Node, str, str]]:
         if stack[-1][0].tag == "p" or tag in _ENDS.get(stack[-1][0].tag, ()):
             stack.pop()
         above, path = stack[-1]
-        node = Node(tag, outside or above.outside)
+        around = (*above.named, Named()) if named else above.named
         if len(stack) < _DEPTH:
-            stack.append((node, f"{path}/{tag}"))
+            stack.append((Node(tag, outside or above.outside, around), f"{path}/{tag}"))
     flush()
-    return pieces
+    total = sum(len(text) for _, _, text in pieces)
+
+    def small(x: Named) -> bool:
+        return 2 * x.length <= total or (x.pieces == 1 and x.length < _LONG)
+
+    return [(path, text) for node, path, text in pieces if not any(map(small, node.named))]
 
 
 def text_key(path: str, text: str) -> int:
@@ -120,8 +164,8 @@ def main_text(page: str, template: set[int]) -> str:
     """The page's content: one line for each block outside the template."""
     return "\n".join(
         text
-        for node, path, text in parse(page)
-        if not node.outside and not (template and text_key(path, text) in template)
+        for path, text in parse(page)
+        if not (template and text_key(path, text) in template)
     )
 
 
@@ -129,7 +173,7 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         contents, keys = [], []
         for page in batch.column("html"):
-            pieces = [(path, text) for node, path, text in parse(page.as_py()) if not node.outside]
+            pieces = parse(page.as_py())
             contents.append(_signed_hash("\n".join(text for _, text in pieces)))
             keys.append(list({text_key(path, text) for path, text in pieces}))
         yield pa.RecordBatch.from_arrays(

@@ -96,6 +96,24 @@ def test_a_story_outside_article_elements_stays():
     assert html_text.main_text(page, set()) == "Title\nThe story."
 
 
+@pytest.mark.parametrize(
+    "start",
+    [
+        "<body class='no-sidebar'>",
+        "<body class=sidebar>",
+        "<div class='page has-header'>",
+        "<div class='widget'>",
+        "<form id=page>",
+        "<head><meta charset=utf-8><body>",
+        "<main class=widget>",
+    ],
+)
+def test_page_wrappers_are_no_menus(start):
+    # A made-up page.
+    page = f"{start}<div class='site-header'>Menu</div><h1>Title</h1><p>The story.</p><div class=ad>Buy!</div>"
+    assert html_text.main_text(page, set()) == "Title\nThe story."
+
+
 def test_lines_of_many_sites_go(spark, odd_docs):
     rows = [(k, f"own {k}\n All rights reserved. \n\nof nine" if k < 9 else f"own {k}\nAll rights reserved.", f"s{k}") for k in range(12)]
     docs = spark.createDataFrame([*rows, (20, None, None), (21, "All rights reserved.", None)], "doc_id long, text string, source string")
