@@ -110,8 +110,12 @@ def _predictions(scores: DataFrame, least: float) -> DataFrame:
 
 
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without the lines that ten or more sources share."""
-    return line_dedup.remove_boilerplate(read_table(spark, folder, "documents"), min_sites=10)
+    """All documents without the lines that six or more sources share.
+
+    Copies of a document rarely reach more than five sources. Licences and notices reach six even
+    where one source has a third of all documents.
+    """
+    return line_dedup.remove_boilerplate(read_table(spark, folder, "documents"), min_sites=6)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

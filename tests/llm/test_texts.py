@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.llm import html_text, language_model, line_dedup, quality, toxicity
+from marketlake.llm import html_text, language_model, line_dedup, quality, queries, toxicity
 
 
 def test_word_scores_equal_brute_force_and_pairs_help(spark, odd_docs):
@@ -121,3 +121,19 @@ def test_lines_of_many_sites_go(spark, odd_docs):
     assert found[0].text == "own 0\n\nof nine" and found[0].n_removed == 1 and found[11].text == "own 11"
     assert (found[20].text, found[21].text, found[21].n_removed) == ("", "", 1)
     assert line_dedup.remove_boilerplate(odd_docs).count() == odd_docs.count()
+
+
+def test_notices_go_though_one_source_has_a_third_of_all_documents(spark, scratch_dir):
+    notice = "Released under the MIT License."
+    # Every third document has the notice, and one source has a third of all documents.
+    rows = [
+        (k, f"own {k}\n{notice}" if k % 3 == 0 else f"own {k}\ncopied {k // 15}", "busy" if k % 9 < 3 else f"s{k // 3 % 8}")
+        for k in range(60)
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    sources = {source for _, text, source in rows if notice in text}
+    assert 6 <= len(sources) < 10
+    found = queries.documents_without_boilerplate(spark, scratch_dir).collect()
+    assert len(found) == 60 and not any(notice in r.text for r in found)
+    assert all(r.text.startswith(f"own {r.doc_id}") for r in found)
