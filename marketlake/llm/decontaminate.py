@@ -134,5 +134,7 @@ def words_hit(hits: Column) -> Column:
 def keep_clean(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
     """The rows of ``docs`` whose text has no window of the benchmark, with all columns."""
     overlap = benchmark_overlap(docs, benchmark, length)
-    leaked = materialize(overlap.where(F.size("hits") > 0).select("doc_id"), "contaminated")
-    return docs.join(leaked, "doc_id", "left_anti")
+    leaked = materialize(overlap.where(F.size("hits") > 0).select("doc_id", "version"), "contaminated")
+    version = F.xxhash64(F.coalesce(docs["text"].cast("string"), F.lit("")))
+    same = docs["doc_id"].cast("long").eqNullSafe(leaked["doc_id"]) & (version == leaked["version"])
+    return docs.join(leaked, same, "left_anti")

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import whole_texts
+from marketlake.llm.common import keep_single, whole_texts
 from marketlake.session import materialize
 
 
@@ -74,6 +74,12 @@ def new_index(spark: SparkSession) -> str:
 
 
 def keep_distinct_texts(docs: DataFrame, index: str) -> DataFrame:
-    """The rows of ``docs`` that :func:`deduplicate` keeps, with all their columns."""
-    dropped = materialize(deduplicate(docs, index).where("not kept").select("doc_id"), "copies")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """The rows of ``docs`` that :func:`deduplicate` keeps, one for each text, with all their columns."""
+    found = materialize(deduplicate(docs, index).where("group_size > 1 or not kept"), "copies")
+    # A text with more rows than documents has repeated rows.
+    repeated = found.groupBy("text_sha256").agg(
+        F.max(F.when(F.col("kept"), F.col("doc_id"))).alias("doc_id"),
+        F.expr("any(kept) and max(group_size) > count(*)").alias("repeated"),
+    )
+    repeated = materialize(repeated.where("repeated").select("doc_id", "text_sha256"), "repeated-rows")
+    return keep_single(docs, found.where("not kept").select("doc_id", "text_sha256"), repeated)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import whole_texts
+from marketlake.llm.common import keep_single, text_digest, whole_texts
 from marketlake.llm.components import connected_components
 from marketlake.session import materialize
 
@@ -97,7 +97,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     without a ``doc_id`` take part, and a group of only such rows has a null
     ``component_id``. No rows give no rows.
     """
-    printed = materialize(simhash(docs, shingle_words), "fingerprints")
+    found = grouped(materialize(simhash(docs, shingle_words), "fingerprints"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def grouped(printed: DataFrame) -> DataFrame:
+    """``doc_id``, ``fingerprint`` and ``component_id``, the smallest ``doc_id`` of the group."""
     prints = materialize(
         printed.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")), "distinct"
     )
@@ -111,16 +116,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     smallest = rooted.groupBy("root").agg(F.min("smallest").alias("component_id"))
     groups = rooted.join(materialize(smallest, "components"), "root")
     groups = materialize(groups.select("fingerprint", "component_id"), "groups")
-    return printed.join(groups, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    return printed.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: of each group, the smallest ``doc_id``.
+    """The rows of ``docs`` without near duplicates: of each group, one with the smallest ``doc_id``.
 
-    Rows with a null ``doc_id`` can't be told apart and stay.
+    Rows without a ``doc_id`` stay only where their group has no other.
     """
-    found = near_duplicates(docs, shingle_words)
-    dropped = found.where("doc_id <> component_id").select("doc_id")
-    return docs.join(materialize(dropped, "near-duplicates"), "doc_id", "left_anti")
+    # Documents are told apart by id and text; those without an id sort last.
+    document = F.struct(
+        F.col("doc_id").isNull().alias("no_id"), "doc_id", text_digest(F.col("text")).alias("text_sha256")
+    )
+    printed = whole_texts(docs).select(document.alias("doc_id"), "text").mapInArrow(
+        partial(_fingerprints, words=shingle_words),
+        "doc_id struct<no_id: boolean, doc_id: long, text_sha256: string>, fingerprint long",
+    )
+    found = grouped(materialize(printed, "fingerprints"))
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    dropped = materialize(found.where(~kept).select("doc_id.doc_id", "doc_id.text_sha256"), "near-duplicates")
+    repeated = found.where(kept).groupBy("doc_id").count().where(F.col("count") > 1)
+    repeated = materialize(repeated.select("doc_id.doc_id", "doc_id.text_sha256"), "repeated-rows")
+    return keep_single(docs, dropped, repeated)

@@ -109,3 +109,20 @@ def test_overlap_of_odd_rows_and_empty_tables(spark, odd_docs):
     assert kept == {0, 1, 2, 6, 7, 8, None}
     assert decontaminate.keep_clean(odd_docs, items.limit(0)).count() == odd_docs.count()
     assert decontaminate.benchmark_overlap(odd_docs.limit(0), items).count() == 0
+
+
+def test_stages_tell_documents_apart_by_id_and_text(spark):
+    # Made-up texts. Ids repeat with equal and with other texts, or are missing.
+    mill, hill, fox = "The old mill stands by the river", "Far over the hill it rains", "A red fox runs home"
+    rows = [(1, mill), (1, mill), (1, hill), (2, mill), (None, mill), (None, fox), (None, fox), (3, None), (3, "")]
+    docs = spark.createDataFrame([(*row, "site") for row in rows], "doc_id long, text string, source string")
+
+    def kept(found):
+        assert found.columns == docs.columns
+        return sorted((r.doc_id or 0, r.text or "") for r in found.collect())
+
+    distinct = [(0, fox), (1, hill), (2, mill), (3, "")]
+    assert kept(exact_dedup.keep_distinct_texts(docs, exact_dedup.new_index(spark))) == distinct
+    assert kept(near_dedup.keep_one_per_group(docs)) == [(0, fox), (1, hill), (1, mill), (3, "")]
+    items = spark.createDataFrame([(1, "old mill stands"), (2, "red fox runs")], "item_id long, text string")
+    assert kept(decontaminate.keep_clean(docs, items)) == [(1, hill), (3, ""), (3, "")]
