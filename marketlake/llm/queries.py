@@ -1,7 +1,8 @@
 """The operators applied to whole tables, with the settings used in production.
 
 Each query takes ``(spark, folder)``, where ``folder`` holds ``documents``, ``pages``,
-``benchmark`` and ``labels`` as Parquet, and returns one row per document, page or piece.
+``benchmark``, ``labels`` and ``embeddings`` as Parquet, and returns one row per document,
+page, vector or piece.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm import (
+    clustering,
     decontaminate,
     exact_dedup,
     html_text,
+    jaccard_join,
     language_model,
     line_dedup,
     near_dedup,
@@ -122,3 +125,15 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of all web pages."""
     texts = html_text.extract_text(read_table(spark, folder, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings in 40 clusters after five rounds, with a digest of each one's centroid."""
+    found = clustering.cluster_vectors(read_table(spark, folder, "embeddings"), k=40, rounds=5)
+    components = F.concat_ws(",", F.col("centroid").cast("array<string>"))
+    return found.withColumn("centroid_sha256", F.sha2(components, 256)).drop("centroid")
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of those that share 80% of their five-word shingles."""
+    return jaccard_join.similar_documents(read_table(spark, folder, "documents"), shingle_words=5)
