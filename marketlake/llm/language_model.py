@@ -6,7 +6,7 @@ previous word was seen: words fall into buckets by powers of two of that count,
 maximisation learns each bucket's weight from a part of the corpus whose counts are held out.
 
 The counts don't fit one machine, and every text needs only few of them. Texts are gathered in
-blocks of about a million tokens. Each block asks for the counts of its distinct words and pairs,
+blocks of some 700,000 tokens. Each block asks for the counts of its distinct words and pairs,
 split by ranges of their hashes; every range is summed by one task and answered block by block.
 However frequent a word is, a block asks for it once.
 """
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from marketlake.llm.common import shuffle_width
 from marketlake.session import materialize
 
-BLOCK_TOKENS = 1_000_000
+BLOCK_TOKENS = 700_000
 SMOOTHING = 0.1
 STEPS = 8  # steps of the estimates' ratio for each power of two, when weights are learned
 END, BEGIN = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -58,8 +58,8 @@ def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct hashes, and each hash's place among them."""
     codes, found = pd.factorize(hashes)
     order = np.argsort(found)
-    places = np.empty(len(order), dtype=np.int64)
-    places[order] = np.arange(len(order))
+    places = np.empty(len(order), dtype=np.int32)
+    places[order] = np.arange(len(order), dtype=np.int32)
     return found[order], places[codes]
 
 
@@ -114,14 +114,17 @@ class _Block:
         self.sizes = row["sizes"].values.to_numpy()
         self.roles = row["roles"].values.to_numpy()
         self.words = np.cumsum(_from_planes(row["vocabulary"].as_py(), "<u8"), dtype=np.uint64)
-        self.word = _from_planes(row["places"].as_py(), "<u4").astype(np.int64)
+        self.word = _from_planes(row["places"].as_py(), "<i4")
         self.first = np.cumsum(self.sizes) - self.sizes
-        before = np.roll(self.words[self.word], 1)
-        before[self.first] = BEGIN
-        mixed = before * np.uint64(0x9FB21C651E98DF25) + self.words[self.word]
+        # In place, as two tasks share an executor's memory.
+        mixed = np.roll(self.words[self.word], 1)
+        mixed[self.first] = BEGIN
+        mixed *= np.uint64(0x9FB21C651E98DF25)
+        mixed += self.words[self.word]
         mixed ^= mixed >> np.uint64(32)
         mixed *= np.uint64(0xD6E8FEB86659FD93)
-        self.pairs, self.pair = _distinct(mixed ^ (mixed >> np.uint64(29)))
+        mixed ^= mixed >> np.uint64(29)
+        self.pairs, self.pair = _distinct(mixed)
 
 
 def _row(batch: pa.RecordBatch | pa.Table, k: int) -> dict:
@@ -233,7 +236,9 @@ def _score(
     row = _row(blocks, 0)
     block = _Block(row)
     count, frequency, as_pair, bucket = _estimates(block, answers, "total", tokens, distinct)
-    mixed = np.log10(weights[bucket] * as_pair + (1 - weights[bucket]) * frequency)
+    weight = weights[bucket]
+    as_pair *= weight
+    mixed = np.log10(as_pair + (1 - weight) * frequency)
     summed = partial(np.add.reduceat, indices=block.first)
     return pa.table(
         {
