@@ -22,8 +22,11 @@ def text_digest(text: Column) -> Column:
 
 
 def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id and text aren't in ``dropped`` (``doc_id``, ``text_sha256``)."""
-    return docs.join(dropped, _same_document(docs, dropped), "left_anti")
+    """The rows of ``docs`` whose id and text aren't in ``dropped`` (``doc_id``, ``text_sha256``).
+
+    The list grows with the corpus, so both sides are shuffled at any size.
+    """
+    return docs.join(dropped.hint("merge"), _same_document(docs, dropped), "left_anti")
 
 
 def keep_single(docs: DataFrame, dropped: DataFrame, repeated: DataFrame) -> DataFrame:
