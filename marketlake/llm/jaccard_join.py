@@ -148,8 +148,9 @@ def adaptive_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _similar_size(a: Column, b: Column, percent: int) -> Column:
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def _can_link(n_a: Column, own_a: Column, n_b: Column, own_b: Column, percent: int) -> Column:
+    """Whether two sets could link, given their sizes and how many shingles no other set has."""
+    return (100 + percent) * F.least(n_a - own_a, n_b - own_b) >= percent * (n_a + n_b)
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -168,10 +169,11 @@ def near_set_links(sets: DataFrame, percent: int = 80) -> DataFrame:
     already get no further links.
     """
     prefixes = materialize(adaptive_prefixes(sets, percent), "prefixes")
-    hub = F.min(F.struct((F.col("own") / F.col("n")).alias("share"), "set_id", "n")).alias("hub")
+    hub = F.min(F.struct((F.col("own") / F.col("n")).alias("share"), "set_id", "n", "own")).alias("hub")
     hubs = materialize(prefixes.groupBy("shingle").agg(hub, F.count("*").alias("sets")).where("sets > 1"), "hubs")
     near_hub = prefixes.join(hubs, "shingle").where(
-        (F.col("set_id") != F.col("hub.set_id")) & _similar_size(F.col("n"), F.col("hub.n"), percent)
+        (F.col("set_id") != F.col("hub.set_id"))
+        & _can_link(F.col("n"), F.col("own"), F.col("hub.n"), F.col("hub.own"), percent)
     )
     pairs = near_hub.select(F.col("set_id").alias("a"), F.col("hub.set_id").alias("b")).distinct()
     links = materialize(verified(materialize(pairs, "hub-pairs"), sets, percent), "hub-links")
@@ -186,16 +188,16 @@ def unjoined_pairs(prefixes: DataFrame, joined: DataFrame, percent: int) -> Data
     a large component don't meet each other.
     """
     rooted = prefixes.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")
-    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "set_id")).drop("own"), "rooted")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "set_id")), "rooted")
     parts = rooted.groupBy("shingle", "root").agg(F.count("*").alias("sets"))
     largest = parts.groupBy("shingle").agg(F.max(F.struct("sets", "root")).alias("largest"), F.count("*").alias("parts"))
     largest = materialize(largest.where("parts > 1").select("shingle", F.col("largest.root").alias("largest")), "largest")
     mixed = materialize(rooted.join(largest, "shingle"), "mixed")
-    a = mixed.where("root <> largest").select("shingle", *(F.col(x).alias(f"{x}_a") for x in ("set_id", "n", "matches", "root")))
+    a = mixed.where("root <> largest").select("shingle", *(F.col(x).alias(f"{x}_a") for x in ("set_id", "n", "own", "matches", "root")))
     met = a.join(mixed, "shingle").where(
         (F.col("root_a") != F.col("root"))
         & ((F.col("root") == F.col("largest")) | (F.col("set_id_a") < F.col("set_id")))
-        & _similar_size(F.col("n_a"), F.col("n"), percent)
+        & _can_link(F.col("n_a"), F.col("own_a"), F.col("n"), F.col("own"), percent)
     )
     return (
         met.groupBy(F.least("set_id_a", "set_id").alias("a"), F.greatest("set_id_a", "set_id").alias("b"))
