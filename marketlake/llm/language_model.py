@@ -6,7 +6,7 @@ previous word was seen: words fall into buckets by powers of two of that count,
 maximisation learns each bucket's weight from a part of the corpus whose counts are held out.
 
 The counts don't fit one machine, and every text needs only few of them. Texts are gathered in
-blocks of some 700,000 tokens. Each block asks for the counts of its distinct words and pairs,
+blocks of some 400,000 tokens. Each block asks for the counts of its distinct words and pairs,
 split by ranges of their hashes; every range is summed by one task and answered block by block.
 However frequent a word is, a block asks for it once.
 """
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from marketlake.llm.common import shuffle_width
 from marketlake.session import materialize
 
-BLOCK_TOKENS = 700_000
+BLOCK_TOKENS = 400_000
 SMOOTHING = 0.1
 STEPS = 8  # steps of the estimates' ratio for each power of two, when weights are learned
 END, BEGIN = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
