@@ -11,7 +11,6 @@ from marketlake.plans.common import (
     curated_rows,
     default_lake_dir,
     source_files,
-    source_fingerprint,
 )
 from marketlake.sources import lake
 from marketlake.session import exclusive, materialize, path_exists
@@ -59,34 +58,36 @@ def build_curated_lake(
 
     Every header is checked before anything is written. The curated table is computed
     once (or taken from the application's saved copy for unchanged sources), written flat,
-    and the partitioned copy and catalog are made from that copy.
+    and the partitioned copy and catalog are made from that copy. The list of source files
+    comes last, so a lake that a failed build left behind doesn't pass for a current one.
     """
     target = lake_dir or default_lake_dir(spark, source_dir)
     files = materialize(source_files(spark, source_dir), "source-files")
     rows = curated_rows(spark, source_dir)
     with exclusive(target):
-        lake.write_source_files(files, target)
         lake.write_curated(rows, target)
         flat = lake.in_curated_order(spark.read.parquet(lake.curated_path(target)))
         lake.write_partitioned(flat, target)
         lake.write_catalog(lake.partition_catalog(spark, target), target)
-        _BUILT[target] = _build_key(spark, source_dir)
+        lake.write_source_files(files, target)
     return lake.in_curated_order(rows)
 
 
-# The application and sources that last built each lake of this process.
-_BUILT: dict[str, tuple] = {}
+def is_current(spark: SparkSession, source_dir: str, lake_dir: str) -> bool:
+    """Whether the lake was built from the files that ``source_dir`` holds now.
 
-
-def _build_key(spark: SparkSession, source_dir: str) -> tuple:
-    return spark.sparkContext.applicationId, source_fingerprint(spark, source_dir)
+    The lake keeps the list of its source files, so any later application can tell.
+    """
+    if not path_exists(spark, lake.source_files_path(lake_dir)):
+        return False
+    now, then = source_files(spark, source_dir), spark.read.parquet(lake.source_files_path(lake_dir))
+    return now.exceptAll(then).isEmpty() and then.exceptAll(now).isEmpty()
 
 
 def _built_lake(spark: SparkSession, source_dir: str) -> str:
     """The lake of ``source_dir``, built only if it is absent or its sources changed."""
     target = default_lake_dir(spark, source_dir)
-    current = _BUILT.get(target) == _build_key(spark, source_dir)
-    if not (current and path_exists(spark, lake.catalog_path(target))):
+    if not is_current(spark, source_dir, target):
         build_curated_lake(spark, source_dir, target)
     return target
 

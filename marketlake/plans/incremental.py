@@ -69,29 +69,37 @@ def months_curated(tables: Mapping[str, DataFrame], months: Sequence[tuple[int,
     return curate(restrict_to_orders(tables, orders))
 
 
-def build_partitioned(tables: Mapping[str, DataFrame], lake_dir: str) -> str:
-    """A full build of the lake (replacing any earlier one)."""
+def build_partitioned(
+    tables: Mapping[str, DataFrame], lake_dir: str, files: DataFrame | None = None
+) -> str:
+    """A full build of the lake (replacing any earlier one); see :func:`refresh_months` for ``files``."""
     path = lake.write_partitioned(curate(tables), lake_dir)
-    _publish(next(iter(tables.values())).sparkSession, lake_dir)
+    _publish(next(iter(tables.values())).sparkSession, lake_dir, files)
     return path
 
 
-def _publish(spark: SparkSession, lake_dir: str) -> None:
-    """Bring the flat copy and the catalog in line with the partitions."""
+def _publish(spark: SparkSession, lake_dir: str, files: DataFrame | None) -> None:
+    """Bring the flat copy, the catalog and the list of source files in line with the partitions."""
     lake.write_curated(lake.read_partitioned(spark, lake_dir), lake_dir)
     lake.write_catalog(lake.partition_catalog(spark, lake_dir), lake_dir)
+    lake.write_source_files(spark.createDataFrame([], lake.SOURCE_FILES) if files is None else files, lake_dir)
 
 
 def refresh_months(
-    tables: Mapping[str, DataFrame], new_orders: DataFrame, lake_dir: str
+    tables: Mapping[str, DataFrame],
+    new_orders: DataFrame,
+    lake_dir: str,
+    files: DataFrame | None = None,
 ) -> list[tuple[int, int]]:
     """Rewrite the month partitions touched by ``new_orders``; returns the months rewritten.
 
     ``tables`` must already include ``new_orders`` among its order rows. The flat copy and the
-    catalog follow, so the whole lake equals a full build.
+    catalog follow, so the whole lake equals a full build. ``files`` lists the files that
+    ``tables`` were read from (see :func:`marketlake.plans.common.source_files`) and is kept with
+    the lake. Without it the list becomes empty, and readers won't take the lake for current.
     """
     months = month_list(new_orders)
     if months:
         lake.replace_partitions(months_curated(tables, months), lake_dir)
-        _publish(new_orders.sparkSession, lake_dir)
+        _publish(new_orders.sparkSession, lake_dir, files)
     return months

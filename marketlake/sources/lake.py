@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from marketlake.schemas import CURATED_COLUMNS, CURATED_SCHEMA, PARTITION_COLUMNS
 
+SOURCE_FILES = "table_name string, file_name string, size_bytes long, modified_at timestamp"
+
 
 def curated_path(lake_dir: str) -> str:
     return f"{lake_dir.rstrip('/')}/curated"

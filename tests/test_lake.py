@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import glob
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
 from marketlake.operators.enrich import curate
-from marketlake.plans.common import curated_inputs, curated_rows
+from marketlake.plans import curated
+from marketlake.plans.common import curated_inputs, curated_rows, source_files
 from marketlake.plans.curated import CURATED_MONTH_SLICE_SQL, build_curated_lake
 from marketlake.plans.incremental import build_partitioned, refresh_months
-from marketlake.schemas import CURATED_COLUMNS
+from marketlake.schemas import CURATED_COLUMNS, CURATED_INPUTS
 from marketlake.sources import lake
 from support import assert_same_rows, duck_rows
 
@@ -31,6 +34,32 @@ def test_build_writes_copies_and_catalog(spark, small_dir, scratch_dir):
         assert part == cur.where((F.col("order_year") == r["order_year"]) & (F.col("order_month") == r["order_month"])).count()
 
 
+def test_lake_stays_until_its_sources_change(spark, small_dir, scratch_dir, monkeypatch):
+    source, target = f"{scratch_dir}/raw", f"{scratch_dir}/lake"
+    os.mkdir(source)
+    for name in CURATED_INPUTS:
+        shutil.copy(os.path.join(small_dir, f"{name}.parquet"), source)
+    monkeypatch.setattr(curated, "default_lake_dir", lambda *_: target)
+
+    def changed():
+        return {file: os.stat(file).st_mtime_ns for file in glob.glob(f"{target}/**/*.*", recursive=True)}
+
+    assert not curated.is_current(spark, source, target)
+    rows = curated.load_curated_or_empty(spark, source).count()
+    built = changed()
+    assert curated.load_curated_or_empty(spark, source).count() == rows
+    assert curated.partition_catalog(spark, source).count() > 0
+    assert changed() == built
+    os.utime(f"{source}/sellers.parquet", (1e9, 1e9))
+    curated.partition_catalog(spark, source)
+    assert not changed().keys() & built.keys() and curated.is_current(spark, source, target)
+    tables = curated_inputs(spark, source)
+    refresh_months(tables, tables["shop_orders"].limit(1), target)
+    assert not curated.is_current(spark, source, target)
+    refresh_months(tables, tables["shop_orders"].limit(1), target, source_files(spark, source))
+    assert curated.is_current(spark, source, target)
+
+
 def test_rebuild_replaces_whole_partitioned_copy(spark, small_dir, scratch_dir):
     target = f"{scratch_dir}/lake"
     cur = curated_rows(spark, small_dir)
