@@ -79,7 +79,7 @@ def exact_quantiles(
     value_col: str,
     probs: dict[str, float],
     group_cols: Sequence[str] = (),
-    tie_break: Sequence[Column] = (),
+    count_col: str | None = None,
 ) -> DataFrame:
     """Exact quantiles of the non-null values per group, interpolated at ``n*p + 0.5``.
 
@@ -88,21 +88,35 @@ def exact_quantiles(
     quantile is interpolated linearly between x at floor(h) and x at ceil(h). For p = 0.5
     that is the usual median (the mean of the two middle values for even n). The result
     also has ``n``, the group's number of non-null values.
+
+    Only each group's distinct values are sorted, with the number of their rows. If the caller
+    has counted them already, ``count_col`` names that number.
     """
     groups = list(group_cols)
-    values = df.where(F.col(value_col).isNotNull()).select(*groups, value_col, *tie_break)
-    ranked = ordered_positions(
-        values,
-        [F.asc(value_col), *[F.asc(c) for c in tie_break]],
-        groups,
-        position_col="__pos",
-        group_rows_col="__n",
+    rows = F.sum(count_col) if count_col else F.count(F.lit(1))
+    counts = df.where(F.col(value_col).isNotNull()).groupBy(*groups, value_col).agg(rows.alias("__rows"))
+    ordered = reliable_checkpoint(counts.orderBy(*[F.asc_nulls_last(g) for g in groups], F.asc(value_col)))
+    tagged = ordered.withColumn(_PART, F.spark_partition_id())
+    parts = tagged.groupBy(_PART, *groups).agg(F.sum("__rows").alias("__part_rows"))
+    by_part = Window.partitionBy(*groups).orderBy(_PART)
+    offsets = parts.select(
+        _PART,
+        *groups,
+        F.coalesce(
+            F.sum("__part_rows").over(by_part.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("__before"),
+        F.sum("__part_rows").over(Window.partitionBy(*groups)).alias("__n"),
     )
-    rank = F.col("__pos") + F.lit(1)
+    joined = left_join_null_safe(tagged, materialize(offsets, "part-offsets"), [_PART, *groups])
+    # A value fills the positions from ``last - rows + 1`` to ``last``.
+    last = F.col("__before") + F.sum("__rows").over(Window.partitionBy(_PART, *groups).orderBy(value_col))
+    placed = joined.withColumn("__last", last)
     n = F.col("__n")
     aggs = [F.max(n).alias("n")]
     for name, p in probs.items():
         h = F.least(F.greatest(n * F.lit(p) + F.lit(0.5), F.lit(1.0)), n.cast("double"))
-        w = F.greatest(F.lit(0.0), F.lit(1.0) - F.abs(rank - h))
-        aggs.append(F.sum(F.when(w > 0, F.col(value_col) * w)).alias(name))
-    return ranked.groupBy(*groups).agg(*aggs)
+        low, share = F.floor(h), h - F.floor(h)
+        here = [(F.col("__last") >= at) & (F.col("__last") - F.col("__rows") < at) for at in (low, low + 1)]
+        weight = F.when(here[0], 1 - share).otherwise(0.0) + F.when(here[1], share).otherwise(0.0)
+        aggs.append(F.sum(F.when(weight > 0, F.col(value_col) * weight)).alias(name))
+    return placed.groupBy(*groups).agg(*aggs)

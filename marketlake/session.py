@@ -47,9 +47,14 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 
     After this, partition contents and their order are fixed: a re-run of a lost task reads
     the saved files instead of re-evaluating a sort whose range bounds come from sampling.
+    The copy is removed when the application ends.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    saved = df.checkpoint(eager=True)
+    file = saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile()
+    if file.isDefined():
+        delete_at_exit(df.sparkSession, file.get())
+    return saved
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:

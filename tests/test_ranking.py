@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import subprocess
+import sys
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -60,3 +62,18 @@ def test_quantiles_brute_force(spark):
         assert got[g]["n"] == len(xs)
         for name, p in (("a", 0.25), ("b", 0.5), ("c", 0.9)):
             assert abs(got[g][name] - _type5(xs, p)) < 1e-9
+
+
+def test_checkpoints_go_when_the_application_ends(tmp_path):
+    script = """
+import sys
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from marketlake.operators.ranking import ordered_positions
+conf = {"spark.checkpoint.dir": sys.argv[1], "spark.ui.enabled": "false"}
+spark = SparkSession.builder.master("local[1]").config(map=conf).getOrCreate()
+assert ordered_positions(spark.range(9), [F.asc("id")]).count() == 9
+spark.stop()
+"""
+    subprocess.run([sys.executable, "-c", script, str(tmp_path)], check=True, timeout=300)
+    assert not [file for file in tmp_path.rglob("*") if file.is_file()]
