@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.ranking import exact_quantiles
-from marketlake.schemas import CURATED_KEYS
 from marketlake.session import materialize
 
 
@@ -91,26 +90,22 @@ def revenue_by_state(curated: DataFrame) -> DataFrame:
     )
 
 
-def _row_tie_break(curated: DataFrame) -> list:
-    keys = [k for k in CURATED_KEYS if k in curated.columns]
-    return [F.xxhash64(*keys).alias("__tie")] if keys else []
-
-
 def delivery_box_by_state(curated: DataFrame) -> DataFrame:
     """Box-plot statistics of average delivery days per non-null state.
 
     Quartiles interpolate at position ``n*p + 0.5`` (clamped to ``[1, n]``); whiskers reach
     the furthest values within 1.5 IQR of the box; outliers are the values beyond them.
-    The quartiles are exact and computed without a per-state single-task sort.
+    All figures are exact and come from the number of rows per state and distinct value.
     """
     rows = curated.where(F.col("customer_state").isNotNull())
-    with_tie = rows.select("customer_state", "avg_delivery_days", *_row_tie_break(rows))
+    counts = rows.groupBy("customer_state", "avg_delivery_days").agg(F.count(F.lit(1)).alias("rows"))
+    counts = materialize(counts, "delivery-day-counts")
     quart = exact_quantiles(
-        with_tie,
+        counts,
         "avg_delivery_days",
         {"q1": 0.25, "median": 0.5, "q3": 0.75},
         group_cols=["customer_state"],
-        tie_break=[F.col("__tie")],
+        count_col="rows",
     )
     fences = quart.select(
         "customer_state",
@@ -124,15 +119,15 @@ def delivery_box_by_state(curated: DataFrame) -> DataFrame:
     # Saved, so the planner joins by the real size of this short table.
     fences = materialize(fences, "box-fences")
     x = F.col("avg_delivery_days")
-    joined = rows.select("customer_state", "avg_delivery_days").join(fences, "customer_state")
+    joined = counts.join(fences, "customer_state")
     # The lower whisker is the smallest value at or above the low fence, so a value lies
     # below the whisker exactly when it lies below the fence (likewise above): one pass.
     counted = joined.groupBy("customer_state").agg(
         F.min(F.when(x >= F.col("__lo"), x)).alias("lower_whisker"),
         F.max(F.when(x <= F.col("__hi"), x)).alias("upper_whisker"),
-        F.count(F.when((x < F.col("__lo")) | (x > F.col("__hi")), F.lit(1))).alias("outliers"),
+        F.sum(F.when((x < F.col("__lo")) | (x > F.col("__hi")), F.col("rows")).otherwise(0)).alias("outliers"),
     )
-    stats = quart.join(counted, "customer_state")
+    stats = fences.join(counted, "customer_state")
     return stats.select(
         "customer_state",
         F.col("n").cast("long").alias("n"),
@@ -145,6 +140,35 @@ def delivery_box_by_state(curated: DataFrame) -> DataFrame:
     )
 
 
+def revenue_cube(curated: DataFrame) -> DataFrame:
+    """Revenue and distinct customers for every mix of month, state and category, with subtotals.
+
+    A flag tells a part that is taken together from one whose value is null.
+    """
+    month = F.struct("order_year", "order_month").alias("month")
+    rows = curated.select(
+        month, "customer_state", "product_category_name_english", "monthly_revenue", "customer_id"
+    )
+    parts = {"months": "month", "states": "customer_state", "categories": "product_category_name_english"}
+    return (
+        rows.cube(*parts.values())
+        .agg(
+            *[(F.grouping(column) == 1).alias(f"all_{part}") for part, column in parts.items()],
+            F.sum("monthly_revenue").alias("revenue"),
+            F.count_distinct("customer_id").alias("customers"),
+        )
+        .select(
+            *[f"all_{part}" for part in parts],
+            "month.order_year",
+            "month.order_month",
+            "customer_state",
+            "product_category_name_english",
+            "revenue",
+            "customers",
+        )
+    )
+
+
 def approx_customers_by_state(curated: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Approximate distinct customer accounts per non-null state (HyperLogLog++ sketches).
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.measures import delivery_days
@@ -72,7 +72,7 @@ def shipping_lanes(tables: Mapping[str, DataFrame], places: DataFrame) -> DataFr
         )
         return table.join(here, f"{party}_zip_code_prefix", "left").select(
             f"{party}_id", f"{party}_state", f"{party}_lat", f"{party}_lng"
-        )
+        ).dropDuplicates([f"{party}_id"])
 
     orders = clean_shop_orders(tables["shop_orders"]).where(
         "order_purchase_timestamp is not null and order_delivered_customer_date is not null"
@@ -103,3 +103,65 @@ def shipping_lanes(tables: Mapping[str, DataFrame], places: DataFrame) -> DataFr
             ),
         )
     )
+
+
+# Cells per circle of longitude, from fine to coarse; a cell is as high as it is wide.
+GRIDS = (512, 128, 32, 8)
+
+
+def _cells(degrees: float, reach: int) -> tuple[Column, Column]:
+    """The rows and columns of the cells around a place, ``reach`` to each side."""
+    row, column = F.floor((F.col("lat") + 90) / degrees), F.floor((F.col("lng") + 180) / degrees)
+    across = round(360 / degrees)
+    around = F.array(*[F.pmod(column + k, F.lit(across)) for k in range(-reach, reach + 1)])
+    return F.array(*[row + k for k in range(-reach, reach + 1)]), around
+
+
+def nearest_sellers(demand: DataFrame, sellers: DataFrame, nearest: int = 3) -> DataFrame:
+    """The nearest sellers of a category for every place with demand for it.
+
+    ``demand`` has distinct ``place``, ``category``, ``lat`` and ``lng``, and ``sellers`` distinct
+    ``seller_id``, ``category``, ``lat`` and ``lng``. Returns ``place``, ``category``,
+    ``position`` (from 1), ``seller_id`` and ``distance_km``; equally near sellers are in order
+    of their ids.
+
+    Each place looks in its own cell of a fine grid and those around it. It is done if it finds
+    enough sellers nearer than anything outside these cells can be; if not, it looks again
+    in a grid with larger cells, and at last among all sellers of its category.
+    """
+    here = Window.partitionBy("category", "lat", "lng").orderBy("seller_id")
+    sellers = sellers.withColumn("nth", F.row_number().over(here)).where(F.col("nth") <= nearest).drop("nth")
+    sellers = materialize(sellers, "sellers-by-category")
+    order = Window.partitionBy("place", "category").orderBy("distance_km", "seller_id")
+    found = None
+    for across in (*GRIDS, None):
+        spots = sellers.withColumnsRenamed({"lat": "seller_lat", "lng": "seller_lng"})
+        looking, keys = demand, ["category"]
+        if across:
+            degrees = 360 / across
+            rows, columns = _cells(degrees, 1)
+            looking = looking.withColumn("row", F.explode(rows)).withColumn("column", F.explode(columns))
+            row, column = _cells(degrees, 0)
+            spots = sellers.select(
+                "seller_id", "category", F.col("lat").alias("seller_lat"), F.col("lng").alias("seller_lng"),
+                row[0].alias("row"), column[0].alias("column"),
+            )
+            keys += ["row", "column"]
+        met = (
+            looking.join(spots, keys)
+            .withColumn("distance_km", distance_km("lat", "lng", "seller_lat", "seller_lng"))
+            .withColumn("position", F.row_number().over(order))
+            .where(F.col("position") <= nearest)
+            .select("place", "category", "position", "seller_id", "distance_km", "lat")
+        )
+        if across:
+            met = materialize(met, "near-sellers")
+            # How far away the nearest meridian beyond the cells is; parallels are further.
+            beyond = EARTH_RADIUS_KM * F.asin(F.cos(F.radians("lat")) * F.sin(F.radians(F.lit(degrees))))
+            done = met.where((F.col("position") == nearest) & (F.col("distance_km") < beyond))
+            done = materialize(done.select("place", "category"), "placed-demand")
+            demand = materialize(demand.join(done, ["place", "category"], "left_anti"), "open-demand")
+            met = met.join(done, ["place", "category"], "left_semi")
+        met = met.drop("lat")
+        found = met if found is None else found.unionByName(met)
+    return found

@@ -31,7 +31,7 @@ def duck_rows(sql: str, source_dir: str, tables=ALL_TABLES) -> pd.DataFrame:
 
 
 def _canon(v):
-    if v is None:
+    if v is None or v is pd.NA:
         return None
     if isinstance(v, float):
         if math.isnan(v):

@@ -8,7 +8,7 @@ import shutil
 import pytest
 
 from marketlake.operators.orders import late_arrivals, rejected_values, retention
-from marketlake.operators.places import postal_places
+from marketlake.operators.places import postal_places, shipping_lanes
 from marketlake.plans import curated, orders
 from marketlake.schemas import CURATED_INPUTS
 from support import assert_same_rows, duck_rows
@@ -109,3 +109,11 @@ def test_source_fingerprint_changes_only_with_a_rebuild(spark, small_dir, tmp_pa
     curated.build_curated_lake(spark, str(source), lake_dir)
     after = listed()
     assert {k for k in after if after[k] != before[k]} == {("sellers", "sellers.parquet")}
+
+
+def test_repeated_sellers_and_customers_are_one_party(spark):
+    tables = hand_tables(spark)
+    places = postal_places(tables["geolocation"])
+    once = sorted(map(str, shipping_lanes(tables, places).collect()))
+    twice = {name: table.unionByName(table) for name, table in tables.items()}
+    assert sorted(map(str, shipping_lanes(twice, places).collect())) == once
