@@ -153,13 +153,18 @@ def _can_link(n_a: Column, own_a: Column, n_b: Column, own_b: Column, percent: i
     return (100 + percent) * F.least(n_a - own_a, n_b - own_b) >= percent * (n_a + n_b)
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` of set ids whose whole sets overlap by ``percent`` of their union."""
-    a = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
-    b = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    union = F.size("of_a") + F.size("of_b") - both
-    return pairs.join(a, "a").join(b, "b").where(100 * both >= percent * union).select("a", "b")
+def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` of set ids with both sizes, how many shingles are ``common``, and ``only_a``."""
+    sides = {x: sets.select(F.col("set_id").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab"}
+    sizes = [F.size(f"of_{x}").cast("long").alias(f"n_{x}") for x in "ab"]
+    common = F.size(F.array_intersect("of_a", "of_b")).cast("long").alias("common")
+    return pairs.join(sides["a"], "a").join(sides["b"], "b").select(
+        "a", "b", *sizes, common, F.array_except("of_a", "of_b").alias("only_a")
+    )
+
+
+def _linked(percent: int) -> Column:
+    return (100 + percent) * F.col("common") >= percent * (F.col("n_a") + F.col("n_b"))
 
 
 def near_set_links(sets: DataFrame, percent: int = 80) -> DataFrame:
@@ -176,35 +181,60 @@ def near_set_links(sets: DataFrame, percent: int = 80) -> DataFrame:
         & _can_link(F.col("n"), F.col("own"), F.col("hub.n"), F.col("hub.own"), percent)
     )
     pairs = near_hub.select(F.col("set_id").alias("a"), F.col("hub.set_id").alias("b")).distinct()
-    links = materialize(verified(materialize(pairs, "hub-pairs"), sets, percent), "hub-links")
-    rest = materialize(unjoined_pairs(prefixes, connected_components(links), percent), "pairs")
-    return links.unionByName(verified(rest, sets, percent))
-
-
-def unjoined_pairs(prefixes: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
+    compared = materialize(overlaps(materialize(pairs, "hub-pairs"), sets), "hub-overlaps")
+    links = compared.where(_linked(percent)).select("a", "b")
+    # Of several hubs, each set takes the one that most sets were compared with.
+    busy = compared.groupBy("b").agg(F.count("*").alias("sets"))
+    busiest = F.max_by(F.struct(F.col("b").alias("hub"), "common", "only_a"), F.struct("sets", "b")).alias("busiest")
+    hubs_of = compared.join(busy, "b").groupBy(F.col("a").alias("set_id")).agg(busiest).select("set_id", "busiest.*")
+    rest = unjoined_pairs(prefixes, connected_components(links), materialize(hubs_of, "hubs-of-sets"), percent)
+    found = overlaps(materialize(rest.distinct(), "pairs"), sets).where(_linked(percent))
+    return links.unionByName(found.select("a", "b"))
+
+
+def unjoined_pairs(prefixes: DataFrame, joined: DataFrame, hubs_of: DataFrame, percent: int) -> DataFrame:
     """Pairs ``(a, b)`` with enough matches whose sets have different roots in ``joined``.
 
     On each list only sets outside its largest component look for partners, so the members of
-    a large component don't meet each other.
+    a large component don't meet each other. ``hubs_of`` has sets' overlap ``common`` with
+    a ``hub`` and their shingles that it lacks. Two sets of one hub whose overlaps with it
+    are too small to link them must share one of those as well, so they meet on these few.
     """
     rooted = prefixes.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")
-    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "set_id")), "rooted")
+    rooted = rooted.withColumn("root", F.coalesce("root", "set_id")).join(hubs_of.drop("only_a"), "set_id", "left")
+    rooted = rooted.withColumn("hub", F.coalesce("hub", "set_id")).withColumn("common", F.coalesce("common", "n"))
+    others = F.greatest(F.col("n") - F.col("own") - F.col("common"), F.lit(0))
+    rooted = materialize(rooted.withColumn("others", others), "rooted")
     parts = rooted.groupBy("shingle", "root").agg(F.count("*").alias("sets"))
     largest = parts.groupBy("shingle").agg(F.max(F.struct("sets", "root")).alias("largest"), F.count("*").alias("parts"))
     largest = materialize(largest.where("parts > 1").select("shingle", F.col("largest.root").alias("largest")), "largest")
     mixed = materialize(rooted.join(largest, "shingle"), "mixed")
-    a = mixed.where("root <> largest").select("shingle", *(F.col(x).alias(f"{x}_a") for x in ("set_id", "n", "own", "matches", "root")))
+    a = mixed.where("root <> largest").drop("largest")
+    a = a.withColumnsRenamed({x: f"{x}_a" for x in a.columns if x != "shingle"})
+    enough = (100 + percent) * F.least("common_a", "common") >= percent * (F.col("n_a") + F.col("n"))
     met = a.join(mixed, "shingle").where(
         (F.col("root_a") != F.col("root"))
         & ((F.col("root") == F.col("largest")) | (F.col("set_id_a") < F.col("set_id")))
         & _can_link(F.col("n_a"), F.col("own_a"), F.col("n"), F.col("own"), percent)
+        & ((F.col("hub_a") != F.col("hub")) | enough)
     )
-    return (
+    matched = (
         met.groupBy(F.least("set_id_a", "set_id").alias("a"), F.greatest("set_id_a", "set_id").alias("b"))
         .agg(F.count("*").alias("met"), F.min(F.least("matches_a", "matches")).alias("needed"))
         .where("met >= needed")
         .select("a", "b")
     )
+    described = rooted.select("set_id", "n", "root", "others").distinct()
+    beside = hubs_of.join(described, "set_id").withColumn("shingle", F.explode("only_a")).drop("only_a")
+    beside = materialize(beside, "beside-hubs")
+    other = beside.withColumnsRenamed({x: f"{x}_a" for x in beside.columns if x not in ("hub", "shingle")})
+    most = F.least("common_a", "common") + F.least("others_a", "others")
+    siblings = other.join(beside, ["hub", "shingle"]).where(
+        (F.col("set_id_a") < F.col("set_id"))
+        & (F.col("root_a") != F.col("root"))
+        & ((100 + percent) * most >= percent * (F.col("n_a") + F.col("n")))
+    )
+    return matched.unionByName(siblings.select(F.col("set_id_a").alias("a"), F.col("set_id").alias("b")))
 
 
 def similar_documents(
