@@ -90,15 +90,14 @@ class _Words(dict):
 class TextEncoder:
     """Encodes texts with the tokenizer file at ``path``; ids come as numbers of ``dtype``.
 
-    ``cached_words`` bounds the cache. Strings of special tokens inside a text are ordinary
-    text.
+    ``cached_words`` bounds the cache. A text that contains the string of a special token gets
+    its id there, as the library gives it; such a text is encoded whole.
     """
 
     def __init__(self, path: str, dtype: str = "<u4", cached_words: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         if self.tokenizer.get_vocab_size() - 1 > np.iinfo(dtype).max:
             raise ValueError(f"the ids of {path} don't fit {dtype}")
         settings = json.loads(self.tokenizer.to_str())
@@ -109,12 +108,13 @@ class TextEncoder:
             and pre.get("use_regex", True)
             and not pre.get("add_prefix_space", True)
         )
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         number = np.dtype(dtype).char
         self.starts = _Words(self.tokenizer, number, "", cached_words // 8, None)
         self.words = _Words(self.tokenizer, number, " ", cached_words // 2, self.starts)
 
     def encode(self, text: str) -> bytes:
-        if not self.by_word:
+        if not self.by_word or any(token in text for token in self.special):
             return self.starts.whole(text)
         self.starts.age()
         self.words.age()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from marketlake.llm import packing, token_files
 from marketlake.llm.tokens import TextEncoder
@@ -25,6 +26,15 @@ def test_words_encode_as_whole_texts_do(text):
     assert encoder.encode(text) == encoder.starts.whole(text)
 
 
+def test_special_tokens_in_a_text_are_those_of_the_library(tokenizer):
+    plain = Tokenizer.from_file(tokenizer)
+    special = [token.content for token in plain.get_added_tokens_decoder().values()]
+    assert special
+    for text in (f"One{special[0]}two words", special[0], f" {special[0]} \n{special[0]}", "nothing special"):
+        ids = np.frombuffer(_encoder(tokenizer).encode(text), "<u4").tolist()
+        assert ids == plain.encode(text, add_special_tokens=False).ids
+
+
 def _expected(odd_docs, tokenizer, end):
     encoder = _encoder(tokenizer)
     end = np.array([end], "<u4").tobytes()
