@@ -10,6 +10,8 @@ shuffled.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,15 +21,22 @@ from marketlake.session import materialize
 
 
 def append_texts(texts: DataFrame, index: str, buckets: int) -> None:
-    """Append ``digest`` and ``keep_id`` of the texts that the table ``index`` lacks."""
+    """Append ``digest`` and ``keep_id`` of the texts that the table ``index`` lacks.
+
+    A table that doesn't exist yet is made empty first, so that every load takes the same way.
+    """
     spark = texts.sparkSession
-    if spark.catalog.tableExists(index):
-        known = spark.table(index).select("digest")
-        # Saved first: a table can't be read and written by one query.
-        texts = materialize(texts.join(known.hint("merge"), "digest", "left_anti"), "new-texts")
+    texts = texts.select("digest", "keep_id")
+    if not spark.catalog.tableExists(index):
+        _append(spark.createDataFrame([], texts.schema), index, buckets)
+    known = spark.table(index).select("digest")
+    # Saved first: a table can't be read and written by one query.
+    _append(materialize(texts.join(known.hint("merge"), "digest", "left_anti"), "new-texts"), index, buckets)
+
+
+def _append(texts: DataFrame, index: str, buckets: int) -> None:
     (
-        texts.select("digest", "keep_id")
-        .repartition(buckets, "digest")
+        texts.repartition(buckets, "digest")
         .write.mode("append")
         .bucketBy(buckets, "digest")
         .sortBy("digest")
@@ -68,9 +77,14 @@ def deduplicate(docs: DataFrame, index: str, buckets: int = 64) -> DataFrame:
     )
 
 
-def new_index(spark: SparkSession) -> str:
-    """The name of an index table that doesn't exist yet."""
-    return f"text_digests_{uuid.uuid4().hex}"
+@contextmanager
+def single_use_index(spark: SparkSession) -> Iterator[str]:
+    """The name of a new index table, which is dropped behind the block that uses it."""
+    name = f"text_digests_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def keep_distinct_texts(docs: DataFrame, index: str) -> DataFrame:

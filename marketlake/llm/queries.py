@@ -59,8 +59,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's exact copies and the one that stays, by an index of its own."""
-    index = exact_dedup.new_index(spark)
-    return exact_dedup.deduplicate(read_table(spark, folder, "documents"), index)
+    with exact_dedup.single_use_index(spark) as index:
+        return exact_dedup.deduplicate(read_table(spark, folder, "documents"), index)
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from marketlake.llm import decontaminate, exact_dedup, near_dedup
@@ -17,8 +18,14 @@ def _by_id(df):
     return {row.doc_id: row for row in df.collect()}
 
 
-def test_exact_copies_keep_the_largest_id_and_the_index_grows(spark, odd_docs):
-    index = exact_dedup.new_index(spark)
+@pytest.fixture()
+def index(spark):
+    with exact_dedup.single_use_index(spark) as name:
+        yield name
+    assert not spark.catalog.tableExists(name)
+
+
+def test_exact_copies_keep_the_largest_id_and_the_index_grows(spark, odd_docs, index):
     rows = exact_dedup.deduplicate(odd_docs, index, buckets=4).collect()
     found = {row.doc_id: row for row in rows}
     assert len(rows) == 10  # the repeated row gives one row
@@ -111,7 +118,7 @@ def test_overlap_of_odd_rows_and_empty_tables(spark, odd_docs):
     assert decontaminate.benchmark_overlap(odd_docs.limit(0), items).count() == 0
 
 
-def test_stages_tell_documents_apart_by_id_and_text(spark):
+def test_stages_tell_documents_apart_by_id_and_text(spark, index):
     # Made-up texts. Ids repeat with equal and with other texts, or are missing.
     mill, hill, fox = "The old mill stands by the river", "Far over the hill it rains", "A red fox runs home"
     rows = [(1, mill), (1, mill), (1, hill), (2, mill), (None, mill), (None, fox), (None, fox), (3, None), (3, "")]
@@ -122,7 +129,7 @@ def test_stages_tell_documents_apart_by_id_and_text(spark):
         return sorted((r.doc_id or 0, r.text or "") for r in found.collect())
 
     distinct = [(0, fox), (1, hill), (2, mill), (3, "")]
-    assert kept(exact_dedup.keep_distinct_texts(docs, exact_dedup.new_index(spark))) == distinct
+    assert kept(exact_dedup.keep_distinct_texts(docs, index)) == distinct
     assert kept(near_dedup.keep_one_per_group(docs)) == [(0, fox), (1, hill), (1, mill), (3, "")]
     items = spark.createDataFrame([(1, "old mill stands"), (2, "red fox runs")], "item_id long, text string")
     assert kept(decontaminate.keep_clean(docs, items)) == [(1, hill), (3, ""), (3, "")]
