@@ -21,7 +21,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents with equal texts, keep the one with the largest id."""
-    return exact_dedup.keep_distinct_texts(docs, exact_dedup.new_index(spark))
+    with exact_dedup.single_use_index(spark) as index:
+        return exact_dedup.keep_distinct_texts(docs, index)
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
