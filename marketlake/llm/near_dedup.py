@@ -3,12 +3,11 @@
 A fingerprint has 64 bits; a bit is 1 if it is set in more than half of the hashes of the
 document's word shingles. Documents whose fingerprints differ in few bits are near copies.
 
-To find them, the fingerprint is cut into segments. Each distinct fingerprint enumerates the
-small Hamming ball within each of its segments and enters the index under every value it
-gets that way, with its other segments as they are. Two fingerprints meet under a value only
-if each is one change away from it, so a value's match list stays short however many near
-copies the corpus has: no pairs of a group are emitted. Matches are linked to the smallest of
-their list after their complete distance is verified, and links make components.
+To find them, each distinct fingerprint enters an index under itself and under all its one-bit
+changes. Two fingerprints at most two bits apart meet under a value that is one change away from
+both, so a value's match list stays short however many near copies the corpus has: no pairs of a
+group are emitted. Matches are linked to the smallest of their list after their complete
+distance is verified, and links make components.
 """
 
 from __future__ import annotations
@@ -27,7 +26,6 @@ from marketlake.llm.components import connected_components
 from marketlake.session import materialize
 
 SEED = 42
-SEGMENTS = 4
 
 
 def shingle_hashes(text: str, words: int) -> np.ndarray:
@@ -74,12 +72,10 @@ def near_links(prints: DataFrame) -> DataFrame:
     ``prints`` has every distinct ``fingerprint`` once. A value of the index holds at most 65
     of them: the value itself and those one bit away.
     """
-    width = 64 // SEGMENTS
-    # Change -1 is the unchanged fingerprint, the same for all segments.
-    flipped = f"shiftleft(1L, int((change div {width}) * {width} + change % {width}))"
+    # Change -1 is the unchanged fingerprint.
     filed = prints.select(
         "fingerprint", F.explode(F.sequence(F.lit(-1), F.lit(63))).alias("change")
-    ).select("fingerprint", F.expr(f"fingerprint ^ if(change < 0, 0L, {flipped})").alias("value"))
+    ).select("fingerprint", F.expr("fingerprint ^ if(change < 0, 0L, shiftleft(1L, change))").alias("value"))
     first = F.min("fingerprint").over(Window.partitionBy("value"))
     return (
         filed.withColumn("near", first)
