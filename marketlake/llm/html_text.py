@@ -49,7 +49,7 @@ _PLACE_WORDS = set(
     "unit widgets wrap wrapper x".split()
 )
 _CONTENT = {"article", "body", "html", "main"}  # never outside themselves
-_LONG = 200  # characters; a shorter text without blocks of its own is no story
+_STORY = {"article", "main"}
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display:\s*none", re.IGNORECASE)
 # An open element of the first kind ends where one of the second starts.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}}
@@ -63,6 +63,7 @@ class Named:
 
     length: int = 0
     pieces: int = 0
+    holds_story: bool = False
 
 
 @dataclass
@@ -87,11 +88,13 @@ def outside_name(attributes: str) -> bool:
 def parse(page: str) -> list[tuple[str, str]]:
     """Path and text of all pieces of a page, in order, without menus, adverts and the like.
 
-    A name alone doesn't exclude an element that holds most of the text.
+    A name alone doesn't exclude an element that holds most of the text, unless that is a single
+    piece beside an article. An article's own header belongs to it.
     """
     stack = [(Node(""), "")]
     pieces: list[tuple[Node, str, str]] = []
     open_text: list[str] = []
+    has_story = False
 
     def flush() -> None:
         text = "".join(open_text)
@@ -119,6 +122,8 @@ def parse(page: str) -> list[tuple[str, str]]:
                 ("hidden" in attributes or "none" in attributes) and bool(_HIDDEN.search(attributes))
             )
             named = tag in _OUTSIDE_UNLESS_LARGE or ("=" in attributes and outside_name(attributes))
+            if tag == "header" and any(node.tag == "article" for node, _ in stack):
+                outside = False
         marked = outside or named
         if tag in _INLINE and not marked and not any(node.tag == tag for node, _ in stack[-2:]):
             if tag == "br":
@@ -137,13 +142,17 @@ def parse(page: str) -> list[tuple[str, str]]:
             stack.pop()
         above, path = stack[-1]
         around = (*above.named, Named()) if named else above.named
+        if tag in _STORY and not above.outside:
+            has_story = True
+            for holder in around:
+                holder.holds_story = True
         if len(stack) < _DEPTH:
             stack.append((Node(tag, outside or above.outside, around), f"{path}/{tag}"))
     flush()
     total = sum(len(text) for _, _, text in pieces)
 
     def small(x: Named) -> bool:
-        return 2 * x.length <= total or (x.pieces == 1 and x.length < _LONG)
+        return 2 * x.length <= total or (x.pieces == 1 and has_story and not x.holds_story)
 
     return [(path, text) for node, path, text in pieces if not any(map(small, node.named))]
 

@@ -114,6 +114,21 @@ def test_page_wrappers_are_no_menus(start):
     assert html_text.main_text(page, set()) == "Title\nThe story."
 
 
+@pytest.mark.parametrize("words", [1, 3, 1000])
+def test_names_count_alike_at_every_length(words):
+    # Made-up pages: a lone text in a widget, and an advert beside a short article.
+    text = " ".join(["word"] * words)
+    assert html_text.main_text(f"<div class=widget>{text}</div>", set()) == text
+    assert html_text.main_text(f"<div class=widget><article>{text}</article></div>", set()) == text
+    assert html_text.main_text(f"<div class=ad>{text}</div><article><p>Hi</article>", set()) == "Hi"
+
+
+def test_an_article_keeps_its_own_header():
+    # A made-up page.
+    page = "<header>Site</header><article><header><h1>Title</h1></header><p>The story.</p></article>"
+    assert html_text.main_text(page, set()) == "Title\nThe story."
+
+
 def test_lines_of_many_sites_go(spark, odd_docs):
     rows = [(k, f"own {k}\n All rights reserved. \n\nof nine" if k < 9 else f"own {k}\nAll rights reserved.", f"s{k}") for k in range(12)]
     docs = spark.createDataFrame([*rows, (20, None, None), (21, "All rights reserved.", None)], "doc_id long, text string, source string")
