@@ -3,11 +3,13 @@
 A fingerprint has 64 bits; a bit is 1 if it is set in more than half of the hashes of the
 document's word shingles. Documents whose fingerprints differ in few bits are near copies.
 
-To find them, each distinct fingerprint enters an index under itself and under all its one-bit
-changes. Two fingerprints at most two bits apart meet under a value that is one change away from
-both, so a value's match list stays short however many near copies the corpus has: no pairs of a
-group are emitted. Matches are linked to the smallest of their list after their complete
-distance is verified, and links make components.
+To find them, each distinct fingerprint is split into two segments of 32 bits, and a table lists the
+fingerprints by the value of either one. Of two fingerprints at most two bits apart, one segment
+differs in at most one bit. So each fingerprint looks up its own segment values and their one-bit
+changes, and the complete distance to every match is verified. Links make components.
+
+A dense group of near copies can share a segment value. Such a value is divided by the other
+segment, so that matches stay few and no pairs of a group are emitted.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.common import keep_single, text_digest, whole_texts
@@ -66,22 +68,41 @@ def simhash(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     )
 
 
-def near_links(prints: DataFrame) -> DataFrame:
+def _ball(name: str) -> Column:
+    """``name`` and its 32 one-bit changes, for a segment of 32 bits, as ``bit`` (-1: none) and value."""
+    return F.expr(f"transform(sequence(-1, 31), k -> struct(k as bit, {name} ^ if(k < 0, 0L, shiftleft(1L, k)) as at))")
+
+
+def near_links(prints: DataFrame, crowded: int = 32) -> DataFrame:
     """Links ``(fingerprint, near)`` that connect all fingerprints at most 2 bits apart.
 
-    ``prints`` has every distinct ``fingerprint`` once. A value of the index holds at most 65
-    of them: the value itself and those one bit away.
+    ``prints`` has every distinct ``fingerprint`` once. More than ``crowded`` of them with the same
+    segment value are looked up by their other segment too, which changes the cost but no link.
     """
-    # Change -1 is the unchanged fingerprint.
-    filed = prints.select(
-        "fingerprint", F.explode(F.sequence(F.lit(-1), F.lit(63))).alias("change")
-    ).select("fingerprint", F.expr("fingerprint ^ if(change < 0, 0L, shiftleft(1L, change))").alias("value"))
-    first = F.min("fingerprint").over(Window.partitionBy("value"))
-    return (
-        filed.withColumn("near", first)
-        .where("near <> fingerprint and bit_count(near ^ fingerprint) <= 2")
-        .select("fingerprint", "near")
+    low, high = "fingerprint & 4294967295L", "shiftrightunsigned(fingerprint, 32)"
+    entries = prints.selectExpr(
+        "fingerprint",
+        f"stack(2, 0, {low}, {high}, 1, {high}, {low}) as (segment, value, rest)",
+    )
+    key = ["segment", "value"]
+    full = materialize(
+        entries.groupBy(*key).count().where(F.col("count") > crowded).select(*key), "crowded-segments"
     )
+    lookups = entries.select("fingerprint", "segment", "rest", F.explode(_ball("value")).alias("b"))
+    lookups = lookups.select("fingerprint", "segment", "rest", F.col("b.bit").alias("bit"), F.col("b.at").alias("value"))
+
+    table = entries.join(full, key, "left_anti").select(*key, F.col("fingerprint").alias("near"))
+    found = lookups.join(table, key).select("fingerprint", "near")
+
+    # All entries of a value whose other segments are at most one bit from the same number are near
+    # each other, so a link to the smallest of them is enough.
+    both = [*key, "rest"]
+    spread = entries.join(full, key, "left_semi").select("fingerprint", *key, F.explode(_ball("rest")).alias("b"))
+    spread = spread.select("fingerprint", *key, F.col("b.at").alias("rest"))
+    smallest = spread.groupBy(*both).agg(F.min("fingerprint").alias("near"))
+    changed = lookups.where("bit >= 0").join(full, key, "left_semi").select("fingerprint", *both)
+    found = found.unionByName(spread.unionByName(changed).join(smallest, both).select("fingerprint", "near"))
+    return found.where("near <> fingerprint and bit_count(near ^ fingerprint) <= 2")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:

@@ -53,12 +53,17 @@ def test_components_of_chains_stars_and_loops(spark):
     assert found == {x: r for x, r in root.items() if x != 5}
 
 
-def test_links_reach_every_fingerprint_within_two_bits(spark):
+@pytest.mark.parametrize("crowded", [0, 3, 1000])
+def test_links_reach_every_fingerprint_within_two_bits(spark, crowded):
     draw = random.Random(1)
     prints = {draw.getrandbits(64) for _ in range(60)} | {0}
     prints |= {p ^ (1 << draw.randrange(64)) ^ (1 << draw.randrange(64)) for p in list(prints) for _ in range(4)}
+    # A dense group, whose members share one half or differ in it by a bit.
+    dense = draw.getrandbits(64)
+    prints |= {dense ^ draw.getrandbits(4) ^ (draw.getrandbits(3) << 40) for _ in range(60)}
     signed = np.array(sorted(prints), dtype=np.uint64).astype(np.int64).tolist()
-    links = near_dedup.near_links(spark.createDataFrame([(x,) for x in signed], "fingerprint long"))
+    links = near_dedup.near_links(spark.createDataFrame([(x,) for x in signed], "fingerprint long"), crowded)
+    assert links.where("bit_count(fingerprint ^ near) > 2").isEmpty()
     found = {row.node: row.root for row in connected_components(links).collect()}
     root = {x: x for x in signed}
     near = [(a, b) for a in signed for b in signed if ((a ^ b) & (2**64 - 1)).bit_count() in (1, 2)]
