@@ -20,7 +20,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.common import keep_single, text_digest, whole_texts
@@ -68,9 +68,10 @@ def simhash(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     )
 
 
-def _ball(name: str) -> Column:
-    """``name`` and its 32 one-bit changes, for a segment of 32 bits, as ``bit`` (-1: none) and value."""
-    return F.expr(f"transform(sequence(-1, 31), k -> struct(k as bit, {name} ^ if(k < 0, 0L, shiftleft(1L, k)) as at))")
+def _changed(rows: DataFrame, name: str) -> DataFrame:
+    """Every row with its segment ``name`` unchanged (``bit`` -1) and with each of its 32 bits changed."""
+    changed = F.expr(f"{name} ^ if(bit < 0, 0L, shiftleft(1L, bit))")
+    return rows.withColumn("bit", F.explode(F.sequence(F.lit(-1), F.lit(31)))).withColumn(name, changed)
 
 
 def near_links(prints: DataFrame, crowded: int = 32) -> DataFrame:
@@ -88,17 +89,14 @@ def near_links(prints: DataFrame, crowded: int = 32) -> DataFrame:
     full = materialize(
         entries.groupBy(*key).count().where(F.col("count") > crowded).select(*key), "crowded-segments"
     )
-    lookups = entries.select("fingerprint", "segment", "rest", F.explode(_ball("value")).alias("b"))
-    lookups = lookups.select("fingerprint", "segment", "rest", F.col("b.bit").alias("bit"), F.col("b.at").alias("value"))
-
+    lookups = _changed(entries, "value")
     table = entries.join(full, key, "left_anti").select(*key, F.col("fingerprint").alias("near"))
     found = lookups.join(table, key).select("fingerprint", "near")
 
     # All entries of a value whose other segments are at most one bit from the same number are near
     # each other, so a link to the smallest of them is enough.
     both = [*key, "rest"]
-    spread = entries.join(full, key, "left_semi").select("fingerprint", *key, F.explode(_ball("rest")).alias("b"))
-    spread = spread.select("fingerprint", *key, F.col("b.at").alias("rest"))
+    spread = _changed(entries.join(full, key, "left_semi"), "rest").select("fingerprint", *both)
     smallest = spread.groupBy(*both).agg(F.min("fingerprint").alias("near"))
     changed = lookups.where("bit >= 0").join(full, key, "left_semi").select("fingerprint", *both)
     found = found.unionByName(spread.unionByName(changed).join(smallest, both).select("fingerprint", "near"))
