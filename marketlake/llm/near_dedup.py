@@ -91,7 +91,9 @@ def near_links(prints: DataFrame, crowded: int = 32) -> DataFrame:
     )
     lookups = _changed(entries, "value")
     table = entries.join(full, key, "left_anti").select(*key, F.col("fingerprint").alias("near"))
-    found = lookups.join(table, key).select("fingerprint", "near")
+    # There are 33 lookups per entry, which the planner's estimate of their size leaves out, so it
+    # would send them all to every machine. The entries of each key are looked up in place instead.
+    found = lookups.join(table.hint("shuffle_hash"), key).select("fingerprint", "near")
 
     # All entries of a value whose other segments are at most one bit from the same number are near
     # each other, so a link to the smallest of them is enough.

@@ -73,6 +73,13 @@ def test_links_reach_every_fingerprint_within_two_bits(spark, crowded):
     assert all(found.get(x, x) == root[x] for x in signed)
 
 
+def test_lookups_are_not_sent_to_every_machine(spark):
+    prints = spark.range(1000).selectExpr("xxhash64(id) as fingerprint")
+    plan = near_dedup.near_links(prints)._jdf.queryExecution().executedPlan().toString()
+    assert re.search("ShuffledHashJoin .*Inner", plan)
+    assert not re.search("BroadcastHashJoin .*Inner", plan)
+
+
 def test_near_duplicates_of_odd_rows(spark, odd_docs):
     rows = near_dedup.near_duplicates(odd_docs).collect()
     found = {row.doc_id: row for row in rows}
