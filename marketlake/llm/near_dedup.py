@@ -101,7 +101,8 @@ def near_links(prints: DataFrame, crowded: int = 32) -> DataFrame:
     spread = _changed(entries.join(full, key, "left_semi"), "rest").select("fingerprint", *both)
     smallest = spread.groupBy(*both).agg(F.min("fingerprint").alias("near"))
     changed = lookups.where("bit >= 0").join(full, key, "left_semi").select("fingerprint", *both)
-    found = found.unionByName(spread.unionByName(changed).join(smallest, both).select("fingerprint", "near"))
+    spread = spread.unionByName(changed).join(smallest.hint("merge"), both)
+    found = found.unionByName(spread.select("fingerprint", "near"))
     return found.where("near <> fingerprint and bit_count(near ^ fingerprint) <= 2")
 
 
