@@ -106,7 +106,7 @@ def shipping_lanes(tables: Mapping[str, DataFrame], places: DataFrame) -> DataFr
 
 
 # Cells per circle of longitude, from fine to coarse; a cell is as high as it is wide.
-GRIDS = (512, 128, 32, 8)
+GRIDS = (8192, 2048, 512, 128, 32, 8)
 
 
 def _cells(degrees: float, reach: int) -> tuple[Column, Column]:
@@ -117,6 +117,29 @@ def _cells(degrees: float, reach: int) -> tuple[Column, Column]:
     return F.array(*[row + k for k in range(-reach, reach + 1)]), around
 
 
+def sellers_around(demand: DataFrame, sellers: DataFrame, across: int | None) -> DataFrame:
+    """``demand`` with every seller of its category that is nearer than a cell is wide.
+
+    There are ``across`` cells per circle of longitude; without it, all sellers of the category count.
+    """
+    spots = sellers.withColumnsRenamed({"lat": "seller_lat", "lng": "seller_lng"})
+    distance = distance_km("lat", "lng", "seller_lat", "seller_lng")
+    if not across:
+        return demand.join(spots, "category").withColumn("distance_km", distance)
+    degrees = 360 / across
+    rows, columns = _cells(degrees, 1)
+    looking = demand.withColumn("row", F.explode(rows)).withColumn("column", F.explode(columns))
+    row, column = _cells(degrees, 0)
+    spots = sellers.select(
+        "seller_id", "category", F.col("lat").alias("seller_lat"), F.col("lng").alias("seller_lng"),
+        row[0].alias("row"), column[0].alias("column"),
+    )
+    # How far away the nearest meridian beyond the cells is; parallels are further.
+    beyond = EARTH_RADIUS_KM * F.asin(F.cos(F.radians("lat")) * F.sin(F.radians(F.lit(degrees))))
+    met = looking.join(spots, ["category", "row", "column"]).withColumn("distance_km", distance)
+    return met.where(F.col("distance_km") < beyond)
+
+
 def nearest_sellers(demand: DataFrame, sellers: DataFrame, nearest: int = 3) -> DataFrame:
     """The nearest sellers of a category for every place with demand for it.
 
@@ -127,7 +150,8 @@ def nearest_sellers(demand: DataFrame, sellers: DataFrame, nearest: int = 3) ->
 
     Each place looks in its own cell of a fine grid and those around it. It is done if it finds
     enough sellers nearer than anything outside these cells can be; if not, it looks again
-    in a grid with larger cells, and at last among all sellers of its category.
+    in a grid with larger cells, and at last among all sellers of its category. So a place meets
+    few sellers however many there are.
     """
     here = Window.partitionBy("category", "lat", "lng").orderBy("seller_id")
     sellers = sellers.withColumn("nth", F.row_number().over(here)).where(F.col("nth") <= nearest).drop("nth")
@@ -135,33 +159,16 @@ def nearest_sellers(demand: DataFrame, sellers: DataFrame, nearest: int = 3) ->
     order = Window.partitionBy("place", "category").orderBy("distance_km", "seller_id")
     found = None
     for across in (*GRIDS, None):
-        spots = sellers.withColumnsRenamed({"lat": "seller_lat", "lng": "seller_lng"})
-        looking, keys = demand, ["category"]
-        if across:
-            degrees = 360 / across
-            rows, columns = _cells(degrees, 1)
-            looking = looking.withColumn("row", F.explode(rows)).withColumn("column", F.explode(columns))
-            row, column = _cells(degrees, 0)
-            spots = sellers.select(
-                "seller_id", "category", F.col("lat").alias("seller_lat"), F.col("lng").alias("seller_lng"),
-                row[0].alias("row"), column[0].alias("column"),
-            )
-            keys += ["row", "column"]
         met = (
-            looking.join(spots, keys)
-            .withColumn("distance_km", distance_km("lat", "lng", "seller_lat", "seller_lng"))
+            sellers_around(demand, sellers, across)
             .withColumn("position", F.row_number().over(order))
             .where(F.col("position") <= nearest)
-            .select("place", "category", "position", "seller_id", "distance_km", "lat")
+            .select("place", "category", "position", "seller_id", "distance_km")
         )
         if across:
             met = materialize(met, "near-sellers")
-            # How far away the nearest meridian beyond the cells is; parallels are further.
-            beyond = EARTH_RADIUS_KM * F.asin(F.cos(F.radians("lat")) * F.sin(F.radians(F.lit(degrees))))
-            done = met.where((F.col("position") == nearest) & (F.col("distance_km") < beyond))
-            done = materialize(done.select("place", "category"), "placed-demand")
+            done = materialize(met.where(F.col("position") == nearest).select("place", "category"), "placed-demand")
             demand = materialize(demand.join(done, ["place", "category"], "left_anti"), "open-demand")
             met = met.join(done, ["place", "category"], "left_semi")
-        met = met.drop("lat")
         found = met if found is None else found.unionByName(met)
     return found

@@ -7,6 +7,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlake.operators import fulfilment, persons, places
 from marketlake.plans import insights
@@ -91,6 +92,17 @@ def test_nearest_sellers_anywhere_on_the_globe(spark):
     assert list(tied.values()) == sorted(tied.values())
 
 
+def test_a_place_meets_only_sellers_near_it(spark):
+    demand = spark.createDataFrame([(1, "x", 40.0, 3.0)], "place long, category string, lat double, lng double")
+    sellers = spark.range(10_000).selectExpr(
+        "cast(id as string) seller_id", "'x' category", "39.5 + id % 100 / 100D lat", "2.5 + id div 100 / 100D lng"
+    )
+    finest = places.GRIDS[0]
+    met = places.sellers_around(demand, sellers, finest)
+    assert 3 <= met.count() < 100
+    assert met.where(F.col("distance_km") > 40_100 / finest).isEmpty()
+
+
 def test_person_summaries_are_close_and_kept_by_month(spark, medium_dir, tmp_path):
     target = str(tmp_path / "months")
     found = insights.customers_in_any_period(spark, medium_dir, target).toPandas()
