@@ -59,6 +59,19 @@ def test_classifiers_learn_planted_signs(spark, odd_docs):
         assert {r.score for r in scores(odd_docs, labels.limit(0), learn).collect()} == {0.5}
 
 
+def test_quality_learns_from_every_labelled_document(spark):
+    # Made-up measures: one kind is rare, and every document has a number of its own.
+    rows = [(k, int(k % 50 > 0), [float(k == j) for j in range(len(quality.MEASURES))]) for k in range(3000)]
+    rows = [(k, label, [float(k), *x[1:]]) for k, label, x in rows]
+    measured = spark.createDataFrame(rows, "doc_id long, label int, measures array<double>")
+    pairs = quality.meetings(measured, good=2940, bad=60, group_rows=50, least=1).collect()
+    leads = {round(row.lead[0]) for row in pairs}
+    assert len(pairs) >= 2 * 2940 and 0 not in leads
+    docs = spark.range(20_000).selectExpr("id as doc_id", "repeat('ab cd ', 1 + cast(id % 3 as int)) as text")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as quality")
+    assert quality.measured_labels(docs, labels, F.col("doc_id") >= 0).count() == 20_000
+
+
 def test_page_text_is_the_article(spark):
     page = """<!DOCTYPE html><title>t</title><script>var x="</p>";</script><nav><a href=/>Home</a></nav>
     <div class="cookie-notice">We use cookies</div><article><h1>A &amp; B</h1><p>First <b>bold</b>
