@@ -85,3 +85,15 @@ def test_repeated_seller_ids_still_multiply_lines(spark):
     assert_same_rows(orders_enriched(tables), duck_rows_from_frames(ORDERS_ENRICHED_SQL, tables))
     revenue = {r["product_id"]: r["monthly_revenue"] for r in curate(tables).where("customer_id = 'c1'").collect()}
     assert revenue == {"p1": 880.0, "p2": 440.0}
+
+
+def test_aggregate_reuses_the_dealing_by_customer(spark, small_dir):
+    tables = curated_inputs(spark, small_dir)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        plan = curate(tables)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Exchange hashpartitioning(customer_id" in plan
+    assert "Exchange hashpartitioning(order_year" not in plan
