@@ -19,7 +19,7 @@ from marketlake.operators import forgetting
 from marketlake.plans.common import curated_inputs, source_files
 from marketlake.plans.curated import is_current
 from marketlake.plans.incremental import build_partitioned
-from marketlake.session import delete_folder, exclusive, materialize, path_exists
+from marketlake.session import SHOP_CODEC, delete_folder, exclusive, materialize, path_exists
 from marketlake.sources.tables import read_table, table_path
 
 
@@ -60,8 +60,9 @@ def _is_complete(spark: SparkSession, path: str) -> bool:
 def _replace(rows: DataFrame, store_dir: str, name: str) -> None:
     """Replace a table by rows that may be computed from it."""
     spark, staged = rows.sparkSession, _staged_path(store_dir, name)
-    rows.write.mode("overwrite").parquet(staged)
-    spark.read.schema(rows.schema).parquet(staged).write.mode("overwrite").parquet(table_path(store_dir, name))
+    rows.write.mode("overwrite").parquet(staged, compression=SHOP_CODEC)
+    saved = spark.read.schema(rows.schema).parquet(staged)
+    saved.write.mode("overwrite").parquet(table_path(store_dir, name), compression=SHOP_CODEC)
     delete_folder(spark, staged)
 
 
@@ -69,4 +70,4 @@ def _restore(spark: SparkSession, store_dir: str, name: str) -> None:
     """Finish a replacement during which an earlier run died."""
     path, staged = table_path(store_dir, name), _staged_path(store_dir, name)
     if _is_complete(spark, staged) and not _is_complete(spark, path):
-        spark.read.parquet(staged).write.mode("overwrite").parquet(path)
+        spark.read.parquet(staged).write.mode("overwrite").parquet(path, compression=SHOP_CODEC)

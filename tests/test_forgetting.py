@@ -86,3 +86,11 @@ def test_second_run_writes_nothing_and_a_stopped_one_is_finished(spark, store):
     ).parquet(path)
     again = sorted(forget_inactive_persons(spark, *store, CUTOFF).collect(), key=lambda r: r.customer_id)
     assert again == rows and len(rows) == 7
+
+
+def test_rewritten_tables_and_lake_are_compressed_well(spark, store):
+    forget_inactive_persons(spark, *store, CUTOFF)
+    folders = [table_path(store[0], "customers"), table_path(store[0], "order_reviews"), lake.curated_path(store[1]), lake.processed_path(store[1])]
+    for folder in folders:
+        files = [f for f in glob.glob(f"{folder}/**/*.parquet", recursive=True) if os.path.isfile(f)]
+        assert files and all(f.endswith(".zstd.parquet") for f in files)
