@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+
 from pyspark.sql import functions as F
 
 from marketlake.operators import warehouse as wh
@@ -97,3 +99,9 @@ def test_absent_fact_columns_fall_back_by_column(spark):
     assert "order_id" not in wh.conform_fact_columns(rows).columns
     kept = wh.conform_fact_columns(rows.withColumn("order_id", F.lit("kept")))
     assert {r.order_id for r in kept.collect()} == {"kept"}
+
+
+def test_warehouse_files_are_compressed_well(spark, small_dir, scratch_dir):
+    load_warehouse(spark, curated_rows(spark, small_dir), "compressed_warehouse", scratch_dir)
+    files = glob.glob(f"{scratch_dir}/fact_orders/*.parquet")
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
