@@ -44,23 +44,32 @@ def _token_hashes(text: str) -> np.ndarray:
     return np.append(found, END)
 
 
-def _planes(numbers: np.ndarray) -> bytes:
-    """Bytes of equal weight side by side, which compresses small numbers well."""
-    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers compressed, with bytes of equal weight side by side, and how many there are.
+
+    They are packed here as Spark would else hold, sort and send them at their full length.
+    """
+    planes = numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+    return len(numbers).to_bytes(4, "little") + pa.Codec("zstd", 1).compress(planes, asbytes=True)
 
 
-def _from_planes(raw: bytes, dtype: str) -> np.ndarray:
-    width = np.dtype(dtype).itemsize
-    return np.frombuffer(raw, np.uint8).reshape(width, -1).T.copy().view(dtype).reshape(-1)
+def _unpacked(raw: bytes, dtype: str) -> np.ndarray:
+    n, width = int.from_bytes(raw[:4], "little"), np.dtype(dtype).itemsize
+    planes = pa.Codec("zstd").decompress(memoryview(raw)[4:], n * width)
+    return np.frombuffer(planes, np.uint8).reshape(width, n).T.copy().view(dtype).reshape(n)
 
 
 def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct hashes, and each hash's place among them."""
-    codes, found = pd.factorize(hashes)
-    order = np.argsort(found)
+    """The sorted distinct hashes, and each hash's place among them.
+
+    Sorting takes less memory than a hash table, as most pairs are distinct.
+    """
+    order = np.argsort(hashes)
+    ordered = hashes[order]
+    new = np.append(True, ordered[1:] != ordered[:-1])
     places = np.empty(len(order), dtype=np.int32)
-    places[order] = np.arange(len(order), dtype=np.int32)
-    return found[order], places[codes]
+    places[order] = np.cumsum(new, dtype=np.int32) - 1
+    return ordered[new], places
 
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,8 +90,8 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "docs": pa.array([ids], pa.list_(pa.int64())),
             "roles": pa.array([roles], pa.list_(pa.int32())),
             "sizes": pa.array([n], pa.list_(pa.int64())),
-            "vocabulary": pa.array([_planes(np.diff(vocabulary, prepend=np.uint64(0)))]),
-            "places": pa.array([_planes(places.astype("<u4"))]),
+            "vocabulary": pa.array([_packed(np.diff(vocabulary, prepend=np.uint64(0)))]),
+            "places": pa.array([_packed(places.astype("<u4"))]),
         }
         made += 1
         held[tuning], size[tuning] = [], 0
@@ -113,8 +122,8 @@ class _Block:
     def __init__(self, row: dict):
         self.sizes = row["sizes"].values.to_numpy()
         self.roles = row["roles"].values.to_numpy()
-        self.words = np.cumsum(_from_planes(row["vocabulary"].as_py(), "<u8"), dtype=np.uint64)
-        self.word = _from_planes(row["places"].as_py(), "<i4")
+        self.words = np.cumsum(_unpacked(row["vocabulary"].as_py(), "<u8"), dtype=np.uint64)
+        self.word = _unpacked(row["places"].as_py(), "<i4")
         self.first = np.cumsum(self.sizes) - self.sizes
         # In place, as two tasks share an executor's memory.
         mixed = np.roll(self.words[self.word], 1)
@@ -149,8 +158,8 @@ def _ask(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatc
                         "range": pa.array(ranges[starts] + (kind << bits), pa.int64()),
                         "block": pa.array([row["block"].as_py()] * len(cuts), pa.int64()),
                         "tuning": pa.array([row["tuning"].as_py()] * len(cuts), pa.bool_()),
-                        "hashes": pa.array([_planes(x) for x in gaps], pa.binary()),
-                        "n": pa.array([_planes(n[a:b]) for a, b in cuts], pa.binary()),
+                        "hashes": pa.array([_packed(x) for x in gaps], pa.binary()),
+                        "n": pa.array([_packed(n[a:b]) for a, b in cuts], pa.binary()),
                     }
                 )
 
@@ -160,10 +169,12 @@ def _answer(asked: pa.Table) -> pa.Table:
 
     ``rest`` leaves out the documents that tune the weights, ``total`` doesn't.
     """
-    hashes = [np.cumsum(_from_planes(x.as_py(), "<u8"), dtype=np.uint64) for x in asked["hashes"]]
-    n = np.concatenate([_from_planes(x.as_py(), "<u4") for x in asked["n"]])
-    sizes = np.array([len(x) for x in hashes])
-    known, place = _distinct(np.concatenate(hashes))
+    n = [_unpacked(x.as_py(), "<u4") for x in asked["n"]]
+    sizes = np.array([len(x) for x in n])
+    n = np.concatenate(n)
+    known, place = _distinct(
+        np.concatenate([np.cumsum(_unpacked(x.as_py(), "<u8"), dtype=np.uint64) for x in asked["hashes"]])
+    )
     total = np.bincount(place, weights=n, minlength=len(known)).astype("<u8")
     tuned = np.repeat(asked["tuning"].to_numpy(), sizes)
     rest = total - np.bincount(place[tuned], weights=n[tuned], minlength=len(known)).astype("<u8")
@@ -175,9 +186,9 @@ def _answer(asked: pa.Table) -> pa.Table:
             "block": asked["block"],
             "range": asked["range"],
             "seen": pa.array(seen, pa.int64()),
-            "total": pa.array([_planes(total[x]) for x in own], pa.binary()),
+            "total": pa.array([_packed(total[x]) for x in own], pa.binary()),
             "rest": pa.array(
-                [_planes(rest[x]) if t else b"" for x, t in zip(own, asked["tuning"].to_pylist(), strict=True)],
+                [_packed(rest[x]) if t else b"" for x, t in zip(own, asked["tuning"].to_pylist(), strict=True)],
                 pa.binary(),
             ),
         }
@@ -189,7 +200,7 @@ def _estimates(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Per token: its count, its frequency, its estimate as a pair, and the context's bucket."""
     found = answers.sort_by("range")[column]
-    counts = np.concatenate([_from_planes(x.as_py(), "<u8") for x in found])
+    counts = np.concatenate([_unpacked(x.as_py(), "<u8") for x in found])
     of_word, of_pair = counts[: len(block.words)], counts[len(block.words) :]
     count = of_word[block.word]
     context = np.roll(count, 1)

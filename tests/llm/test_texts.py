@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +37,19 @@ def test_word_scores_equal_brute_force_and_pairs_help(spark, odd_docs):
     assert len(found) == odd_docs.count() and all(r.score < 0 for r in found)
 
 
+def test_counting_distinct_pairs_takes_little_memory():
+    hashes = np.random.default_rng(1).integers(0, 2**63, 1 << 18, dtype=np.uint64)
+    hashes = np.append(hashes, hashes[:1000])
+    tracemalloc.start()
+    try:
+        found, places = language_model._distinct(hashes)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (found[places] == hashes).all() and (np.diff(found) > 0).all()
+    assert peak < 40 * len(hashes)
+
+
 def test_classifiers_learn_planted_signs(spark, odd_docs):
     draw = random.Random(4)
     vocabulary = [a + b for a in "bdfgklmnprst" for b in ("a", "en", "ir", "ost")]
